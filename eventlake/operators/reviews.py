@@ -38,9 +38,14 @@ def analyst_daily_workload(records: DataFrame, routes: Routes) -> DataFrame:
     )
 
 
+def strip_space(col):
+    """Text without surrounding white space."""
+    return F.regexp_replace(col, "^\\s+|\\s+\\z", "")
+
+
 def normalized_status(col: str = "review_status"):
     """Review status with surrounding white space removed and lower-cased; ``unknown`` if empty."""
-    s = F.lower(F.regexp_replace(F.col(col), "^\\s+|\\s+\\z", ""))
+    s = F.lower(strip_space(F.col(col)))
     return F.when(s.isNull() | (s == ""), F.lit("unknown")).otherwise(s)
 
 
@@ -57,7 +62,7 @@ def case_amounts_by_currency(records: DataFrame, routes: Routes) -> DataFrame:
     rows = case_rows(
         records, routes, ["topic_date", "oe_internal_amount_currency", "oe_internal_amount_value"]
     )
-    cur = F.upper(F.trim(F.col("oe_internal_amount_currency")))
+    cur = F.upper(strip_space(F.col("oe_internal_amount_currency")))
     value = F.col("oe_internal_amount_value")
     return (
         rows.select("topic_date", F.when(cur != "", cur).alias("currency"), value.alias("v"))

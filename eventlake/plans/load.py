@@ -26,10 +26,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.flatten import DEFAULT_TRANSFORMS, Transforms, flatten
+from eventlake.operators.flatten import (
+    DEFAULT_TRANSFORMS,
+    Transforms,
+    envelope_columns,
+    leaf_columns,
+)
 from eventlake.operators.parse import with_payload
-from eventlake.operators.routing import SPECS, Routes
-from eventlake.operators.tables import ARCHIVE_SCHEMA, TableSpec
+from eventlake.operators.routing import ROUTE_NAMES, SPECS, Routes
+from eventlake.operators.tables import ARCHIVE_SCHEMA, ENVELOPE_COLUMNS, TYPED_TABLES, TableSpec
 from eventlake.settings import TABLE_NAMES, Settings
 from eventlake.sinks.parquet import (
     append_partitioned,
@@ -71,20 +76,48 @@ def prepare(records: DataFrame, files_per_date: int = 1) -> DataFrame:
     )
 
 
-def archive_rows(prepared: DataFrame) -> DataFrame:
-    """Archive layout: untouched payload text, offset text, formatted time and date."""
-    return prepared.select("topic", "json_data", "topic_offset", "topic_time", "topic_date")
+def wide_rows(
+    prepared: DataFrame, routes: Routes, transforms: Transforms = DEFAULT_TRANSFORMS
+) -> DataFrame:
+    """Every column of every table, each computed once, plus a flag per route.
 
+    Columns of the same name share their payload path and column job across tables
+    (``event_type``, ``time_stamp``, ``entity_id_sha``...), so one flat row serves all
+    five writers: a write is then a filter on its route flag and a column selection.
+    """
+    columns: dict[str, object] = {}
+    for spec in TYPED_TABLES:
+        for leaf, col in zip(spec.leaves, leaf_columns(spec, transforms)):
+            columns.setdefault(leaf.name, col)
+    env = dict(zip(ENVELOPE_COLUMNS, envelope_columns(transforms)))
+    flags = [routes.condition(name).alias(f"_on_{name}") for name in ROUTE_NAMES]
+    return prepared.select(
+        "topic",
+        "json_data",
+        F.col("topic_time").alias("_archive_time"),
+        F.col("topic_date").alias("_archive_date"),
+        *columns.values(),
+        *env.values(),
+        *flags,
+    )
 
-def table_rows(
-    prepared: DataFrame, routes: Routes, table: str, transforms: Transforms = DEFAULT_TRANSFORMS
-) -> DataFrame:
-    spec = SPECS[table]
-    return flatten(
-        prepared.where(routes.condition(table)), spec, transforms, keep=("topic",)
+
+def archive_rows(wide: DataFrame) -> DataFrame:
+    """Archive layout: untouched payload text, offset text, formatted time and date."""
+    return wide.select(
+        "topic",
+        "json_data",
+        "topic_offset",
+        F.col("_archive_time").alias("topic_time"),
+        F.col("_archive_date").alias("topic_date"),
     )
 
 
+def table_rows(wide: DataFrame, table: str) -> DataFrame:
+    """One typed table's rows: its route flag as filter, its columns in declared order."""
+    return wide.where(F.col(f"_on_{table}")).select("topic", *SPECS[table].columns)
+
+
 def output_schema(table: str):
     return ARCHIVE_SCHEMA if table == "archive" else SPECS[table].output_schema()
 
@@ -105,16 +138,14 @@ def write_lake(
 ) -> None:
     """Write the five tables of every topic present; append, or replace one batch id."""
     routes = Routes.from_settings(settings)
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    wide = wide_rows(prepared, routes, options.transforms).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         jobs = []
-        for topic in _present_topics(prepared, list(dict.fromkeys(settings.topics))):
-            of_topic = prepared.where(F.col("topic") == F.lit(topic))
+        for topic in _present_topics(wide, list(dict.fromkeys(settings.topics))):
+            of_topic = wide.where(F.col("topic") == F.lit(topic))
             for table in tables:
                 rows = (
-                    archive_rows(of_topic)
-                    if table == "archive"
-                    else table_rows(of_topic, routes, table, options.transforms)
+                    archive_rows(of_topic) if table == "archive" else table_rows(of_topic, table)
                 ).drop("topic")
                 cap = options.default_row_cap if table == "default" else None
                 jobs.append((rows, settings.table_path(topic, table, root), cap))
@@ -129,7 +160,7 @@ def write_lake(
         with ThreadPoolExecutor(max_workers=max(1, options.max_parallel_writes)) as pool:
             list(pool.map(run, jobs))
     finally:
-        prepared.unpersist()
+        wide.unpersist()
 
 
 def read_lake_table(
@@ -144,21 +175,23 @@ def lake_counts(
     root: str | None = None,
     tables: tuple[str, ...] = TABLE_NAMES,
 ) -> DataFrame:
-    """Rows per (topic, table_name, topic_date), read back from the written tables."""
-    parts = [
-        read_lake_table(spark, settings, topic, table, root)
-        .groupBy("topic_date")
-        .count()
-        .select(
-            F.lit(topic).alias("topic"),
-            F.lit(table).alias("table_name"),
-            "topic_date",
-            F.col("count").alias("rows"),
+    """Rows per (topic, table_name, topic_date), read back from the written tables.
+
+    Only the date partition column is read (Parquet footers, no data pages); the scans
+    are unioned first so a single aggregation serves all tables.
+    """
+    scans = [
+        read_lake_table(spark, settings, topic, table, root).select(
+            F.lit(topic).alias("topic"), F.lit(table).alias("table_name"), "topic_date"
         )
         for topic in dict.fromkeys(settings.topics)
         for table in tables
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return (
+        reduce(DataFrame.unionByName, scans)
+        .groupBy("topic", "table_name", "topic_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
 
 
 def load_lake(
@@ -225,8 +258,6 @@ def flatten_from_archive(
     keyed: DataFrame, routes: Routes, spec: TableSpec, transforms: Transforms = DEFAULT_TRANSFORMS
 ) -> DataFrame:
     """Typed rows from archive rows: the archive's time and date are kept as they are."""
-    from eventlake.operators.flatten import leaf_columns
-
     return keyed.where(routes.condition(spec.name)).select(
         *leaf_columns(spec, transforms), "topic_offset", "topic_time", "topic_date"
     )

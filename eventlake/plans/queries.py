@@ -394,23 +394,21 @@ def compact_write(spark: SparkSession, folder: str) -> DataFrame:
     records, settings, _ = _inputs(spark, folder)
     root = new_work_dir(spark, "lake-compact")
     lake.load_lake(records, settings, root)
-    parts = []
-    for topic in dict.fromkeys(settings.topics):
-        for table in settings_mod.TABLE_NAMES:
-            df = lake.read_lake_table(spark, settings, topic, table, root)
-            parts.append(
-                df.withColumn("file", F.input_file_name())
-                .groupBy("topic_date")
-                .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file").alias("files"))
-                .select(
-                    F.lit(topic).alias("topic"),
-                    F.lit(table).alias("table_name"),
-                    "topic_date",
-                    "rows",
-                    "files",
-                )
-            )
-    return reduce(DataFrame.unionByName, parts)
+    scans = [
+        lake.read_lake_table(spark, settings, topic, table, root).select(
+            F.lit(topic).alias("topic"),
+            F.lit(table).alias("table_name"),
+            "topic_date",
+            F.input_file_name().alias("file"),
+        )
+        for topic in dict.fromkeys(settings.topics)
+        for table in settings_mod.TABLE_NAMES
+    ]
+    return (
+        reduce(DataFrame.unionByName, scans)
+        .groupBy("topic", "table_name", "topic_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file").alias("files"))
+    )
 
 
 def partitioned_append(spark: SparkSession, folder: str) -> DataFrame:
