@@ -494,3 +494,194 @@ def late_record_placement(records):
         a[0] += 1
         a[1] = max(a[1], (dt.date.fromisoformat(td) - pd_).days)
     return [(*k, *v) for k, v in acc.items()]
+
+
+# -- more jobs ---------------------------------------------------------------------
+
+def flatten(records, table, spec):
+    """Rows of a typed table (all records, copies kept), from the declared leaf paths."""
+    out = []
+    for r in records:
+        obj = lenient_object(r["value"])
+        et = leaf(obj, "eventType")
+        if table not in routes_of(et):
+            continue
+        row = [r["topic"]]
+        for lf in spec.leaves:
+            if lf.dtype.startswith("decimal"):
+                row.append(amount(obj, lf.path[-1]))
+                continue
+            v = leaf(obj, *lf.path)
+            if lf.via == "token":
+                v = token(v)
+            elif lf.via == "time":
+                v = norm_time(v)
+            row.append(v)
+        ms = str(r["ms"])
+        row += [str(r["offset"]), norm_time(ms), date_rule(ms)]
+        out.append(tuple(row))
+    return out
+
+
+def tokenize_cards(records):
+    ids = set()
+    for r in records:
+        obj = lenient_object(r["value"])
+        routes = routes_of(leaf(obj, "eventType"))
+        if "closed" in routes:
+            ids.add(leaf(obj, "tid", "id"))
+        if "review" in routes:
+            ids.add(leaf(obj, "entity", "id"))
+    return [(i, token(i)) for i in ids if i is not None]
+
+
+def derive_event_date(records):
+    out = []
+    for r, obj, et, routes in parsed(records):
+        raw = leaf(obj, "timestamp")
+        ed = " " if raw is None else (raw[:10] if len(raw) >= 10 else None)
+        out.append((r["topic"], r["partition"], r["offset"], raw, ed))
+    return out
+
+
+def unparseable_timestamps(records):
+    out = []
+    for r, obj, et, routes in parsed(records):
+        if et is None:
+            continue
+        fields = [("timestamp", leaf(obj, "timestamp"))]
+        if "review_cases" in routes:
+            fields += [
+                ("originatingEvent.eventTime", leaf(obj, "originatingEvent", "eventTime")),
+                ("originatingEvent._metadata.receivedTime", leaf(obj, "originatingEvent", "_metadata", "receivedTime")),
+            ]
+        for name, raw in fields:
+            if raw is not None and norm_time(raw) is None:
+                out.append((r["topic"], r["partition"], r["offset"], name, raw))
+    return out
+
+
+def amount_parse_audit(records):
+    out = []
+    for r, obj, et, routes in parsed(records):
+        if "review_cases" not in routes:
+            continue
+        oe = obj.get("originatingEvent")
+        ia = oe.get("internalAmount") if isinstance(oe, dict) else None
+        for name, member in (("value", "value"), ("base_value", "baseValue")):
+            v = ia.get(member) if isinstance(ia, dict) else None
+            if v is None:
+                out.append((r["topic"], r["partition"], r["offset"], name, "absent", None))
+                continue
+            try:
+                x = v if isinstance(v, decimal.Decimal) else decimal.Decimal(v) if isinstance(v, str) else None
+            except decimal.InvalidOperation:
+                x = None
+            if x is None or not x.is_finite():
+                out.append((r["topic"], r["partition"], r["offset"], name, "not_numeric", None))
+                continue
+            q = x.quantize(decimal.Decimal("0.00000001"), rounding=decimal.ROUND_HALF_UP)
+            if abs(q) >= 10000:
+                status, value = "out_of_range", None
+            else:
+                status, value = ("rounded" if q != x else "exact"), q
+            out.append((r["topic"], r["partition"], r["offset"], name, status, value))
+    return out
+
+
+DECLARED = {
+    "closed": ["tid", "timestamp", "eventType"],
+    "default": ["incidentListId", "eventType", "timestamp", "parentACGIdentifier", "tenantIdentifier",
+                "username", "acgAlias", "sandboxId", "tenant"],
+    "review": ["financialValue", "durationInSeconds", "originalEventTypes", "rules", "eventType",
+               "modelOutputs", "tags", "riskReasons", "comment", "reviewStatus", "incidentListId", "user",
+               "entity", "timestamp"],
+}
+DECLARED["review_cases"] = [m for m in DECLARED["review"] if m != "originalEventTypes"] + [
+    "severity", "score", "originatingEvent", "originalEventType"] + ["originatingEvent." + m for m in (
+    "eventId", "schemaVersion", "bin", "cardType", "merchant", "networkDecline", "eventType", "mcc",
+    "accountNumber", "transactionId", "expDate", "mop", "transactionType", "tenantHierarchy",
+    "issuerCountryId", "processedTransactionId", "eventTime", "tenantId", "internalAmount", "_metadata")]
+
+
+def schema_drift_keys(records):
+    acc = defaultdict(int)
+    for r, obj, et, routes in parsed(records):
+        if obj is None:
+            continue
+        members = set(obj.keys())
+        oe = obj.get("originatingEvent")
+        if isinstance(oe, dict):
+            members |= {"originatingEvent." + k for k in oe}
+        for route in routes:
+            if route == "unroutable":
+                continue
+            for m in members - set(DECLARED[route]):
+                acc[(route, m)] += 1
+    return [(*k, v) for k, v in acc.items()]
+
+
+def route_preview(records, n=20):
+    rows = []
+    for r in records:
+        obj = lenient_object(r["value"])
+        et = leaf(obj, "eventType")
+        routes = routes_of(et)
+        if "closed" in routes:
+            rows.append((r["topic"], "closed", r["partition"], r["offset"], et, token(leaf(obj, "tid", "id")), None))
+        if "review" in routes:
+            rows.append((r["topic"], "review", r["partition"], r["offset"], et, None, r["value"].decode("utf-8", "replace")))
+    out = []
+    for key in {(t, p) for t, p, *_ in rows}:
+        chosen = sorted((x for x in rows if (x[0], x[1]) == key), key=lambda x: (x[3], x[2]))[:n]
+        out += [(t, p, i, part, off, et, tok, pay) for i, (t, p, part, off, et, tok, pay) in enumerate(chosen, 1)]
+    return out
+
+
+def review_state_upsert(records):
+    acc = {}
+    for r, obj, et, routes in parsed(records):
+        if "review" not in routes:
+            continue
+        il, tok = leaf(obj, "incidentListId"), token(leaf(obj, "entity", "id"))
+        if il is None or tok is None:
+            continue
+        order = (r["timestamp"], r["topic"], r["partition"], r["offset"])
+        a = acc.setdefault((il, tok), [None, None, 0])
+        if a[0] is None or order > a[0]:
+            a[0] = order
+            a[1] = (leaf(obj, "reviewStatus"), leaf(obj, "user"), et)
+        a[2] += 1
+    return [(il, tok, *a[1], a[0][0], a[2]) for (il, tok), a in acc.items()]
+
+
+def failed_login_windows(records):
+    acc = defaultdict(int)
+    for r, obj, et, routes in parsed(records):
+        if "default" in routes and et == "loginFailed":
+            u = leaf(obj, "username")
+            if u is not None:
+                acc[(u, _floor(r["timestamp"], 10))] += 1
+    return [(u, w, w + dt.timedelta(minutes=10), n) for (u, w), n in acc.items() if n >= 3]
+
+
+def streaming_route_counts(records):
+    acc = defaultdict(int)
+    for r, obj, et, routes in parsed(records):
+        for route in routes:
+            acc[(r["topic"], record_date(r), route)] += 1
+    return [(*k, v) for k, v in acc.items()]
+
+
+def unroutable_quarantine(records):
+    out = []
+    for r in distinct(records):
+        obj = lenient_object(r["value"])
+        if leaf(obj, "eventType") is not None:
+            continue
+        v = r["value"]
+        reason = ("null_value" if v is None else "empty_value" if len(v) == 0
+                  else "not_object" if obj is None else "no_event_type")
+        out.append((r["topic"], r["partition"], r["offset"], reason,
+                    None if v is None else v.decode("utf-8", "replace"), record_date(r)))
+    return out

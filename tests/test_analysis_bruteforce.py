@@ -43,3 +43,40 @@ def test_job_matches_model(spark, folder, records, name):
     actual = rows_of_spark(getattr(q, name)(spark, folder))
     expected = [tuple(_norm(v) for v in row) for row in getattr(brute, name)(records)]
     assert_same_rows(actual, expected, name)
+
+
+MORE = [
+    "tokenize_cards",
+    "derive_event_date",
+    "unparseable_timestamps",
+    "amount_parse_audit",
+    "schema_drift_keys",
+    "route_preview",
+    "review_state_upsert",
+    "unroutable_quarantine",
+]
+
+
+@pytest.mark.parametrize("name", MORE)
+def test_more_jobs_match_model(spark, folder, records, name):
+    actual = rows_of_spark(getattr(q, name)(spark, folder))
+    expected = [tuple(_norm(v) for v in row) for row in getattr(brute, name)(records)]
+    assert_same_rows(actual, expected, name)
+
+
+@pytest.mark.parametrize("table", ["closed", "default", "review", "review_cases"])
+def test_flattened_tables_match_model(spark, folder, records, table):
+    from eventlake.operators.routing import SPECS
+
+    actual = rows_of_spark(getattr(q, f"flatten_{table}")(spark, folder))
+    expected = [tuple(_norm(v) for v in row) for row in brute.flatten(records, table, SPECS[table])]
+    assert_same_rows(actual, expected, table)
+
+
+@pytest.mark.parametrize("name", ["failed_login_windows", "streaming_route_counts", "hourly_event_rates"])
+def test_streams_match_model(spark, folder, records, name):
+    from eventlake.streaming import jobs
+
+    actual = rows_of_spark(getattr(jobs, name)(spark, folder))
+    expected = [tuple(_norm(v) for v in row) for row in getattr(brute, name)(records)]
+    assert_same_rows(actual, expected, name)
