@@ -52,7 +52,7 @@ DEFAULT_ROW_CAP = 1_000_000
 class LoadOptions:
     files_per_date: int = 1
     default_row_cap: int = DEFAULT_ROW_CAP
-    max_parallel_writes: int = 8
+    max_parallel_writes: int = 16
     transforms: Transforms = DEFAULT_TRANSFORMS
 
 
