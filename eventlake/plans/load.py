@@ -52,7 +52,7 @@ DEFAULT_ROW_CAP = 1_000_000
 class LoadOptions:
     files_per_date: int = 1
     default_row_cap: int = DEFAULT_ROW_CAP
-    max_parallel_writes: int = 16
+    max_parallel_writes: int = 8
     transforms: Transforms = DEFAULT_TRANSFORMS
 
 
@@ -261,3 +261,58 @@ def flatten_from_archive(
     return keyed.where(routes.condition(spec.name)).select(
         *leaf_columns(spec, transforms), "topic_offset", "topic_time", "topic_date"
     )
+
+
+def reconcile_lake(spark: SparkSession, settings: Settings, root: str | None = None) -> DataFrame:
+    """Per (topic, date) of the stored lake: table row counts against the archive.
+
+    The archive's payloads are routed again (event type only) to count records that
+    should be in a typed table, in default, or in none. ``balanced`` holds when every
+    archived row is in default, in at least one matched table, or unroutable, and each
+    typed table holds exactly the archive rows routed to it.
+    """
+    from eventlake.operators.parse import with_payload
+    from eventlake.operators.tables import schema_of_paths
+
+    routes = Routes.from_settings(settings)
+    stored = (
+        lake_counts(spark, settings, root)
+        .groupBy("topic", "topic_date")
+        .pivot("table_name", list(TABLE_NAMES))
+        .agg(F.sum("rows"))
+    )
+    key_only = schema_of_paths([(("eventType",), "string")])
+    archives = reduce(
+        DataFrame.unionByName,
+        [
+            read_lake_table(spark, settings, topic, "archive", root).select(
+                F.lit(topic).alias("topic"), "json_data", "topic_offset", "topic_date"
+            )
+            for topic in dict.fromkeys(settings.topics)
+        ],
+    )
+    routed = with_payload(
+        archives.withColumn("topic_time_ms", F.lit(None).cast("string")), key_only
+    ).select(
+        "topic",
+        "topic_date",
+        *[F.when(routes.condition(r), 1).otherwise(0).alias(f"_{r}") for r in ROUTE_NAMES],
+        F.when(F.col("event_type").isNull(), 1).otherwise(0).alias("_unroutable"),
+    )
+    expected = routed.groupBy("topic", "topic_date").agg(
+        *[F.sum(f"_{r}").alias(f"expected_{r}") for r in ROUTE_NAMES],
+        F.sum("_unroutable").alias("unroutable"),
+        F.sum(F.greatest("_closed", "_review", "_review_cases")).alias("matched"),
+    )
+    out = stored.join(expected, ["topic", "topic_date"], "full").fillna(0)
+    balanced = (F.col("archive") == F.col("default") + F.col("matched") + F.col("unroutable"))
+    for r in ("closed", "review", "review_cases", "default"):
+        balanced = balanced & (F.col(r) == F.col(f"expected_{r}"))
+    return out.select(
+        "topic",
+        "topic_date",
+        *[F.col(t).cast("bigint").alias(t) for t in TABLE_NAMES],
+        F.col("matched").cast("bigint").alias("matched"),
+        F.col("unroutable").cast("bigint").alias("unroutable"),
+        balanced.alias("balanced"),
+    )

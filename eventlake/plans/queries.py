@@ -369,6 +369,14 @@ def activity_lake_load(spark: SparkSession, folder: str) -> DataFrame:
     return lake.lake_counts(spark, settings, root)
 
 
+def lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lake, then reconcile each stored table against the archive per topic and date."""
+    records, settings, _ = _inputs(spark, folder)
+    root = new_work_dir(spark, "lake-reconcile")
+    lake.load_lake(records, settings, root)
+    return lake.reconcile_lake(spark, settings, root)
+
+
 def resume_from_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Load only records at or after the old consumer group's last committed positions."""
     records, settings, _ = _inputs(spark, folder)

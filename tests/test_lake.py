@@ -148,3 +148,20 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     empty.write.parquet(inbox)
     root, _ = _stream_counts(spark, tmp_path, inbox, settings, "empty")
     assert not Path(root).exists()
+
+
+def test_reconciliation_flags_an_unbalanced_table(spark, tmp_path):
+    settings = Settings.from_frame(settings_df(spark))
+    records = records_df(spark, PAYLOADS, topic="t1")
+    root = str(tmp_path / "lake")
+    lake.load_lake(records, settings, root)
+    before = lake.reconcile_lake(spark, settings, root).collect()
+    assert before and all(r["balanced"] for r in before)
+    # Append one made-up extra row to the closed table of the first date.
+    extra = lake.read_lake_table(spark, settings, "t1", "closed", root).limit(1)
+    rows = extra.collect()
+    spark.createDataFrame(rows, extra.schema).write.mode("append").partitionBy("topic_date").parquet(
+        settings.table_path("t1", "closed", root)
+    )
+    after = {r["topic_date"]: r["balanced"] for r in lake.reconcile_lake(spark, settings, root).collect()}
+    assert after[rows[0]["topic_date"]] is False
