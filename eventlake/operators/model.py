@@ -4,7 +4,8 @@ Features come from the case's transaction, rules and model outputs: amounts,
 score, duration, the fraud model's score and band, merchant category, country,
 card product, and the fired rules (hashed). A logistic regression is trained
 with Spark ML on a deterministic split by record identity and evaluated on the
-held-out rows. Everything runs in the JVM; the training data never leaves the
+held-out rows, with the regularisation strength chosen on a validation split of
+the training rows. Everything runs in the JVM; the training data never leaves the
 cluster.
 """
 
@@ -12,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +43,9 @@ FEATURE_COLUMNS = (
 def outcome_features(records: DataFrame, routes: Routes) -> DataFrame:
     rows = case_rows(records, routes).where(F.col("review_status").isNotNull())
     status = normalized_status()
-    rules = F.coalesce(F.from_json("rules", "array<string>"), F.array().cast("array<string>"))
+    rules = F.array_distinct(
+        F.coalesce(F.from_json("rules", "array<string>"), F.array().cast("array<string>"))
+    )
     outputs = F.from_json("model_outputs", "struct<fs_score:double, fs_band:string>")
 
     def num(col: str):
@@ -79,20 +84,29 @@ def train_outcome_model(features: DataFrame):
         numFeatures=1 << 12,
         categoricalCols=["fs_band", "mcc", "country", "product", "transaction_type", "severity_n"],
     )
-    rules_hasher = FeatureHasher(inputCols=["rule_tokens"], outputCol="rule_features", numFeatures=1 << 8)
+    rules_tf = HashingTF(inputCol="rules_list", outputCol="rule_features", numFeatures=1 << 8, binary=True)
     assemble = VectorAssembler(inputCols=["features", "rule_features"], outputCol="all_features")
-    lr = LogisticRegression(featuresCol="all_features", labelCol="label", maxIter=50, regParam=0.01)
-    pipeline = Pipeline(stages=[hasher, rules_hasher, assemble, lr])
-    return pipeline.fit(features)
+    lr = LogisticRegression(featuresCol="all_features", labelCol="label", maxIter=50)
+    pipeline = Pipeline(stages=[hasher, rules_tf, assemble, lr])
+    # Regularisation is chosen on a validation split of the training rows: with little
+    # signal the strongest penalty wins and predictions fall back to the base rate.
+    grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        trainRatio=0.75,
+        seed=7,
+    )
+    return search.fit(features).bestModel
 
 
-def _with_rule_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("rule_tokens", F.concat_ws(" ", F.array_sort(F.array_distinct("rules_list"))))
+REG_PARAMS = [0.001, 0.01, 0.1, 1.0]
 
 
 def review_status_model(records: DataFrame, routes: Routes) -> DataFrame:
     """Held-out predictions: one row per held-out case with the label and the prediction."""
-    feats = _with_rule_tokens(outcome_features(records, routes)).withColumn("held_out", split_flag())
+    feats = outcome_features(records, routes).withColumn("held_out", split_flag())
     train = feats.where(~F.col("held_out"))
     test = feats.where(F.col("held_out"))
     model = train_outcome_model(train)

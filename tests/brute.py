@@ -685,3 +685,53 @@ def unroutable_quarantine(records):
         out.append((r["topic"], r["partition"], r["offset"], reason,
                     None if v is None else v.decode("utf-8", "replace"), record_date(r)))
     return out
+
+
+def route_fanout(records):
+    return [(r["topic"], r["partition"], r["offset"], route)
+            for r in records for route in routes_of(event_type(r))]
+
+
+def event_type_extract(records):
+    return [(r["topic"], r["partition"], r["offset"], event_type(r)) for r in records]
+
+
+def route_rows(records, name):
+    return [(r["topic"], r["partition"], r["offset"], r["value"].decode("utf-8", "replace"), str(r["ms"]), event_type(r))
+            for r in records if name in routes_of(event_type(r))]
+
+
+def masked_review_cases(records, spec, dropped=("entity_id", "oe_account_number", "oe_exp_date")):
+    keep = [i for i, c in enumerate(["topic", *spec.columns]) if c not in dropped]
+    return [tuple(row[i] for i in keep) for row in flatten(distinct(records), "review_cases", spec)]
+
+
+def raw_archive_distinct(records, topics):
+    return [(r["topic"], None if r["value"] is None else r["value"].decode("utf-8", "replace"),
+             str(r["offset"]), fmt_ms(r["ms"]), fmt_ms(r["ms"])[:10])
+            for r in distinct(records) if r["topic"] in topics]
+
+
+def lake_counts(records, topics):
+    acc = defaultdict(int)
+    for r, obj, et, routes in parsed([x for x in records if x["topic"] in topics]):
+        acc[(r["topic"], "archive", record_date(r))] += 1
+        for route in routes:
+            if route != "unroutable":
+                acc[(r["topic"], route, record_date(r))] += 1
+    return [(*k, v) for k, v in acc.items()]
+
+
+def committed_starts(folder, group):
+    commits = pq.read_table(f"{folder}/committed_offsets.parquet").to_pylist()
+    parts = pq.read_table(f"{folder}/partition_offsets.parquet").to_pylist()
+    latest = {}
+    for c in commits:
+        if c["group_id"] != group:
+            continue
+        k = (c["topic"], c["partition"])
+        if k not in latest or (c["committed_at"], c["next_offset"]) > latest[k]:
+            latest[k] = (c["committed_at"], c["next_offset"])
+    starts = {(p["topic"], p["partition"]): p["earliest_offset"] for p in parts}
+    starts.update({k: v[1] for k, v in latest.items()})
+    return starts

@@ -80,3 +80,47 @@ def test_streams_match_model(spark, folder, records, name):
     actual = rows_of_spark(getattr(jobs, name)(spark, folder))
     expected = [tuple(_norm(v) for v in row) for row in getattr(brute, name)(records)]
     assert_same_rows(actual, expected, name)
+
+
+def test_fanout_and_event_types(spark, folder, records):
+    assert_same_rows(rows_of_spark(q.route_fanout(spark, folder)), brute.route_fanout(records), "fanout")
+    assert_same_rows(rows_of_spark(q.event_type_extract(spark, folder)), brute.event_type_extract(records), "types")
+
+
+@pytest.mark.parametrize("name", ["closed", "review", "review_cases", "default"])
+def test_route_selections(spark, folder, records, name):
+    actual = rows_of_spark(getattr(q, f"route_{name}")(spark, folder))
+    assert_same_rows(actual, brute.route_rows(records, name), name)
+
+
+def test_masked_export(spark, folder, records):
+    from eventlake.operators.tables import REVIEW_CASES
+
+    expected = [tuple(_norm(v) for v in row) for row in brute.masked_review_cases(records, REVIEW_CASES)]
+    assert_same_rows(rows_of_spark(q.masked_review_cases(spark, folder)), expected, "masked")
+
+
+def test_partitioned_append_reads_back_closed_rows(spark, folder, records):
+    from eventlake.operators.tables import CLOSED
+
+    expected = [tuple(_norm(v) for v in row) for row in brute.flatten(records, "closed", CLOSED)]
+    assert_same_rows(rows_of_spark(q.partitioned_append(spark, folder)), expected, "append")
+
+
+def test_takeover_loads_from_committed_positions(spark, folder, records):
+    settings = brute.load_settings(folder)
+    starts = brute.committed_starts(folder, settings["group_id"])
+    kept = [r for r in records if (r["topic"], r["partition"]) in starts and r["offset"] >= starts[(r["topic"], r["partition"])]]
+    expected = brute.lake_counts(kept, settings["topics"].split(","))
+    assert_same_rows(rows_of_spark(q.resume_from_committed_offsets(spark, folder)), expected, "takeover")
+
+
+def test_archive_stream_and_topic_stream(spark, folder, records):
+    from eventlake.streaming import jobs
+
+    topics = brute.load_settings(folder)["topics"].split(",")
+    assert_same_rows(rows_of_spark(jobs.stream_ingest(spark, folder)), brute.raw_archive_distinct(records, topics), "ingest")
+    expected = [(r["key"], r["value"], r["topic"], r["partition"], r["offset"], _norm(r["timestamp"]))
+                for r in records if r["topic"] in topics]
+    actual = rows_of_spark(jobs.stream_multi_topic(spark, folder))
+    assert_same_rows(actual, [tuple(_norm(v) for v in row) for row in expected], "topics")
