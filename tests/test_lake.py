@@ -165,3 +165,19 @@ def test_reconciliation_flags_an_unbalanced_table(spark, tmp_path):
     )
     after = {r["topic_date"]: r["balanced"] for r in lake.reconcile_lake(spark, settings, root).collect()}
     assert after[rows[0]["topic_date"]] is False
+
+
+def test_processing_time_trigger_from_settings(spark, tmp_path):
+    from eventlake.streaming.lake import drain_and_stop
+
+    settings = Settings.from_frame(settings_df(spark))
+    assert settings.trigger_seconds == 5
+    everything, inbox = _inbox(spark, tmp_path, False)
+    root, checkpoint = str(tmp_path / "lake"), str(tmp_path / "ckpt")
+    query = start_lake_stream(
+        spark, read_record_stream(spark, inbox), settings, root, checkpoint,
+        trigger_seconds=settings.trigger_seconds,
+    )
+    drain_and_stop(query)
+    expected = rows_of_spark(expected_counts(everything, settings).select("topic", "table_name", "topic_date", "rows"))
+    assert_same_rows(rows_of_spark(lake.lake_counts(spark, settings, root)), expected, "processing time")
