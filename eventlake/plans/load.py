@@ -19,7 +19,7 @@ recomputation of their cached blocks from the short scan-and-parse lineage.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -54,6 +54,9 @@ class LoadOptions:
     default_row_cap: int = DEFAULT_ROW_CAP
     max_parallel_writes: int = 8
     transforms: Transforms = DEFAULT_TRANSFORMS
+    # Where the parsed batch is kept while its tables are written; DISK_ONLY suits very
+    # large batches, though bounded micro-batches (``backfill_lake``) are the better fix.
+    storage_level: StorageLevel = field(default_factory=lambda: StorageLevel.MEMORY_AND_DISK)
 
 
 def prepare(records: DataFrame, files_per_date: int = 1) -> DataFrame:
@@ -138,7 +141,7 @@ def write_lake(
 ) -> None:
     """Write the five tables of every topic present; append, or replace one batch id."""
     routes = Routes.from_settings(settings)
-    wide = wide_rows(prepared, routes, options.transforms).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = wide_rows(prepared, routes, options.transforms).persist(options.storage_level)
     try:
         jobs = []
         for topic in _present_topics(wide, list(dict.fromkeys(settings.topics))):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import event_date, normalize_time, topic_date
 from eventlake.functions.tokens import card_token
 
+# Identifiers made up for the test (well-known test card numbers and short oddities).
 TOKENS = [
     ("4111111111111111", "411111c8c965a31263f047d99254460bed7ef36256154b3287b5e0c04ed72dfc257636"),
     ("1234567890123456", "123456c40cbf52c591d02ba6b8bce59d9e95502548a6ec82f63391d9791bf0efbafcd1"),

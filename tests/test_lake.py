@@ -65,6 +65,7 @@ def test_rebuild_from_archive_matches_load(spark, sf001, load_counts):
     assert_same_rows(rebuilt, typed, "rebuild")
 
 
+# Payloads and card numbers made up for the test.
 PAYLOADS = [
     '{"eventType":"incidentClosed","tid":{"id":"4111111111111111"},"timestamp":"2025-03-01T10:00:00Z"}',
     '{"eventType":"entityReviewCase","entity":{"id":"4111111111111111"},"user":"a1"}',
@@ -112,6 +113,17 @@ def test_batch_size_does_not_change_tables(spark, tmp_path):
     assert_same_rows(per_record, expected, "one record per batch")
 
 
+def test_backfill_in_bounded_batches(spark, tmp_path):
+    from eventlake.streaming.lake import backfill_lake
+
+    settings = Settings.from_frame(settings_df(spark))
+    everything, inbox = _inbox(spark, tmp_path / "files", True)
+    root = str(tmp_path / "lake")
+    backfill_lake(spark, inbox, settings, root, str(tmp_path / "ckpt"), max_files_per_trigger=3)
+    expected = rows_of_spark(expected_counts(everything, settings).select("topic", "table_name", "topic_date", "rows"))
+    assert_same_rows(rows_of_spark(lake.lake_counts(spark, settings, root)), expected, "backfill")
+
+
 def test_crash_between_writes_then_restart(spark, tmp_path):
     settings = Settings.from_frame(settings_df(spark))
     everything, inbox = _inbox(spark, tmp_path, False)

@@ -16,6 +16,7 @@ from records import SETTINGS_ROWS, records_df, settings_df
 
 ROUTES = Routes("Closed", "Review", "ReviewCase")
 
+# Payloads made up for the test, dirty shapes included.
 ROUTING = [
     ('{"eventType":"incidentClosed"}', ["closed"]),
     ('{"eventType":"entityReview"}', ["review"]),
@@ -66,6 +67,7 @@ def test_every_record_is_default_matched_or_unroutable(spark):
             assert len(routes) == 1
 
 
+# A review case made up for the test (card and account numbers are invented).
 CASE = (
     '{"severity": "high", "financialValue": "99.95", "durationInSeconds": 120, "rules": ["r3", 5],'
     ' "eventType": "entityReviewCase", "modelOutputs": {"m1": 91}, "tags": ["new"], "score": 87,'
