@@ -73,7 +73,9 @@ def test_flattened_tables_match_model(spark, folder, records, table):
     assert_same_rows(actual, expected, table)
 
 
-@pytest.mark.parametrize("name", ["failed_login_windows", "streaming_route_counts", "hourly_event_rates"])
+@pytest.mark.parametrize(
+    "name", ["failed_login_windows", "streaming_route_counts", "hourly_event_rates", "card_case_bursts"]
+)
 def test_streams_match_model(spark, folder, records, name):
     from eventlake.streaming import jobs
 
