@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventlake.operators.routing import Routes
 from eventlake.operators.views import case_rows, review_rows
 from eventlake.session import read_text_file, write_text_file
-from eventlake.sinks.parquet import read_partitioned
 
 DIGITS = "^[0-9]+\\z"
 
@@ -231,6 +230,3 @@ def review_state_rows(records: DataFrame, routes: Routes) -> DataFrame:
         records, routes, ["incident_list_id", "entity_id_sha", "review_status", "user", "event_type"]
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
-
-def read_masked(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_partitioned(spark, path, schema)

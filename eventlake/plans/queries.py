@@ -23,8 +23,8 @@ from eventlake.operators import cards, offsets, quality, records as record_ops,
 from eventlake.operators.flatten import Transforms, flatten
 from eventlake.operators.parse import event_types, keyed_records, payload_field
 from eventlake.operators.routing import SPECS, Routes, exclude_tagged, fanout, route_rows
-from eventlake.operators.tables import CLOSED, REVIEW_CASES, schema_of_paths
-from eventlake.operators.views import distinct_records, record_date
+from eventlake.operators.tables import CLOSED, schema_of_paths
+from eventlake.operators.views import distinct_records
 from eventlake.plans import load as lake
 from eventlake.session import new_work_dir
 from eventlake.settings import Settings, resolve_settings
@@ -466,6 +466,3 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
         clustered.unpersist()
     return reduce(DataFrame.unionByName, parts)
 
-
-def record_dates(records: DataFrame) -> DataFrame:
-    return records.select(*RECORD_KEY, record_date().alias("topic_date"))
