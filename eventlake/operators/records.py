@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.parse import keyed_records
 from eventlake.operators.routing import ROUTE_NAMES, UNROUTABLE, Routes
+from eventlake.operators.tables import paths_schema
 from eventlake.operators.views import distinct_records, record_date
 from eventlake.sources.records import RECORD_KEY, payload_text, record_time_columns_from_ts
 
@@ -98,7 +99,7 @@ def route_flags(routes: Routes):
 
 def tenant_daily_volume(records: DataFrame, routes: Routes) -> DataFrame:
     """Distinct records per (tenant, record date), with counts per route reached."""
-    keyed = keyed_records(records)
+    keyed = keyed_records(records, paths_schema())
     rows = distinct_records(
         keyed.select(
             *RECORD_KEY,
@@ -161,7 +162,7 @@ def archive_search(records: DataFrame, text: str) -> DataFrame:
 def event_type_inventory(records: DataFrame, routes: Routes) -> DataFrame:
     """Per distinct event type (NULL included): records, first and last seen, routes reached."""
     rows = distinct_records(
-        keyed_records(records).select(*RECORD_KEY, "timestamp", "event_type")
+        keyed_records(records, paths_schema()).select(*RECORD_KEY, "timestamp", "event_type")
     )
     agg = rows.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("records"),
@@ -180,7 +181,7 @@ def route_preview(records: DataFrame, routes: Routes, n: int = 20) -> DataFrame:
     from eventlake.functions.tokens import card_token
     from eventlake.operators.parse import payload_field
 
-    keyed = keyed_records(records)
+    keyed = keyed_records(records, paths_schema("tid.id"))
     closed = keyed.where(routes.condition("closed")).select(
         "topic",
         F.lit("closed").alias("preview"),

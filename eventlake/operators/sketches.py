@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.tokens import card_token
 from eventlake.operators.parse import keyed_records, payload_field
 from eventlake.operators.routing import Routes
+from eventlake.operators.tables import paths_schema
 from eventlake.operators.views import record_date, review_rows
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% bound holds
@@ -28,7 +29,7 @@ def approx_distinct_cards_daily(records: DataFrame, routes: Routes) -> DataFrame
     Repeated deliveries cannot change a distinct count, so no de-duplication shuffle
     is needed before the sketch.
     """
-    keyed = keyed_records(records)
+    keyed = keyed_records(records, paths_schema("tid.id", "entity.id"))
     tokens = F.array_compact(
         F.array(
             F.when(routes.condition("closed"), card_token(payload_field("tid", "id"))),

@@ -45,6 +45,10 @@ class TableSpec:
         """Parse schema of the payload, from the leaf paths."""
         return schema_of_paths([(leaf.path, leaf.dtype) for leaf in self.leaves])
 
+    def subset(self, columns: list[str]) -> TableSpec:
+        """The same table reduced to the named leaf columns (envelope columns always kept)."""
+        return TableSpec(self.name, tuple(leaf for leaf in self.leaves if leaf.name in columns))
+
     def output_schema(self, with_topic: bool = False) -> T.StructType:
         fields = [T.StructField("topic", T.StringType())] if with_topic else []
         for leaf in self.leaves:
@@ -207,6 +211,12 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
+def paths_schema(*paths: str) -> T.StructType:
+    """Parse schema holding just the given dotted text paths (``eventType`` is always added)."""
+    wanted = list(dict.fromkeys(("eventType", *paths)))
+    return schema_of_paths([(tuple(p.split(".")), STRING) for p in wanted])
+
+
 def union_schema() -> T.StructType:
     """One parse schema that holds the leaves of every typed table."""
     paths = [(leaf.path, leaf.dtype) for spec in TYPED_TABLES for leaf in spec.leaves]

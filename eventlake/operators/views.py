@@ -39,12 +39,13 @@ def typed_rows(
     Columns: ``topic, partition, offset, timestamp, on_review_cases`` and the table's
     columns (or just ``columns``).
     """
-    keyed = keyed_records(records)
+    spec = SPECS[table] if columns is None else SPECS[table].subset(columns)
+    keyed = keyed_records(records, spec.schema())
     rows = flatten(
         keyed.where(routes.condition(table)).withColumn(
             "on_review_cases", routes.condition("review_cases")
         ),
-        SPECS[table],
+        spec,
         transforms,
         keep=(*RECORD_COLUMNS, "on_review_cases"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.parse import keyed_records
 from eventlake.operators.routing import Routes
+from eventlake.operators.tables import paths_schema
 from eventlake.operators.views import distinct_records, typed_rows
 from eventlake.sources.records import RECORD_KEY
 
@@ -85,7 +86,7 @@ def failed_login_windows(
 
 def fanout_rows(records: DataFrame, routes: Routes) -> DataFrame:
     """Distinct records with every route they reach (``unroutable`` for no event type)."""
-    keyed = keyed_records(records)
+    keyed = keyed_records(records, paths_schema())
     rows = distinct_records(
         keyed.select(*RECORD_KEY, "timestamp", routes.matched().alias("routes"))
     )

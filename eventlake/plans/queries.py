@@ -23,7 +23,7 @@ from eventlake.operators import cards, offsets, quality, records as record_ops,
 from eventlake.operators.flatten import Transforms, flatten
 from eventlake.operators.parse import event_types, keyed_records, payload_field
 from eventlake.operators.routing import SPECS, Routes, exclude_tagged, fanout, route_rows
-from eventlake.operators.tables import CLOSED, schema_of_paths
+from eventlake.operators.tables import CLOSED, paths_schema, schema_of_paths
 from eventlake.operators.views import distinct_records
 from eventlake.plans import load as lake
 from eventlake.session import new_work_dir
@@ -90,7 +90,7 @@ def event_type_extract(spark: SparkSession, folder: str) -> DataFrame:
 def _route(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         records, _, routes = _inputs(spark, folder)
-        return route_rows(keyed_records(records), routes, name)
+        return route_rows(keyed_records(records, paths_schema()), routes, name)
 
     job.__name__ = f"route_{name}"
     job.__doc__ = f"Records on the {name} route, in record form with the event type."
@@ -105,7 +105,7 @@ route_default = _route("default")
 
 def route_fanout(spark: SparkSession, folder: str) -> DataFrame:
     records, _, routes = _inputs(spark, folder)
-    return fanout(keyed_records(records), routes)
+    return fanout(keyed_records(records, paths_schema()), routes)
 
 
 def exclude_tagged_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,7 @@ def unroutable_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def _flatten(table: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         records, _, routes = _inputs(spark, folder)
-        keyed = keyed_records(records)
+        keyed = keyed_records(records, SPECS[table].schema())
         return flatten(keyed.where(routes.condition(table)), SPECS[table])
 
     job.__name__ = f"flatten_{table}"
@@ -170,7 +170,7 @@ flatten_review_cases = _flatten("review_cases")
 def flatten_custom_transform(spark: SparkSession, folder: str) -> DataFrame:
     """The closed table with an upper-case SHA-256 token and times kept as read."""
     records, _, routes = _inputs(spark, folder)
-    keyed = keyed_records(records)
+    keyed = keyed_records(records, CLOSED.schema())
     transforms = Transforms(token=sha256_upper_token, time=lambda c: c)
     return flatten(keyed.where(routes.condition("closed")), CLOSED, transforms)
 
@@ -422,7 +422,7 @@ def compact_write(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the closed table of each topic partitioned by date and read it back."""
     records, settings, routes = _inputs(spark, folder)
-    keyed = keyed_records(records)
+    keyed = keyed_records(records, CLOSED.schema())
     rows = flatten(keyed.where(routes.condition("closed")), CLOSED)
     root = new_work_dir(spark, "closed-append")
     parts = []
