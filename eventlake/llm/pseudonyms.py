@@ -18,8 +18,8 @@ PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])"
-EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+ANY = rf"{EMAIL}|(?=[\d(+])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})"
 
 #: Days in the 400 years after which the calendar repeats, as a product for the two Feistel halves.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
