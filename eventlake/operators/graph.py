@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from eventlake.session import new_work_dir
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """A round's edges, written to the shared folder: later rounds start there, also after a lost executor."""
+def written(df: DataFrame) -> DataFrame:
+    """Edges written to the shared folder: later steps start there, also after a lost executor."""
     path = new_work_dir(df.sparkSession, "components")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -26,18 +26,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
     nodes = pairs.select("a").union(pairs.select("b")).distinct()
-    current = _written(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = written(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         # every larger neighbour of a node, to the smallest node around it
         both = current.union(current.select(F.col("b"), F.col("a")))
         smallest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        large = _written(large.where("a != b"))
+        large = written(large.where("a != b"))
         # every smaller neighbour of a node and the node itself, to the smallest of them
         smallest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(smallest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        current = _written(small.union(smallest.select("a", F.col("low").alias("b"))).distinct())
+        current = written(small.union(smallest.select("a", F.col("low").alias("b"))).distinct())
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

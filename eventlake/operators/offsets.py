@@ -62,11 +62,11 @@ def start_offsets(commits: DataFrame, partitions: DataFrame, group_id: str) -> D
 
 
 def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset.
+    """Records at or after their partition's start offset; a partition without one is read whole.
 
     ``starts`` has one row per partition of the log; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
-    return records.join(starts, ["topic", "partition"]).where(
-        F.col("offset") >= F.col("start_offset")
+    return records.join(starts, ["topic", "partition"], "left").where(
+        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     ).drop("start_offset")

@@ -34,7 +34,6 @@ from eventlake.sources.records import (
     envelope,
     read_records,
     record_time_columns_from_ts,
-    subscribe,
 )
 
 ARCHIVE_SEARCH_TEXT = "4929180000731162"
@@ -52,6 +51,12 @@ def load_settings(spark: SparkSession, folder: str) -> Settings:
     return Settings.from_frame(spark.read.parquet(table_path(folder, "job_settings")))
 
 
+def present_topics(records: DataFrame, settings: Settings) -> list[str]:
+    """The subscribed topics and all others that the records hold, so that no record is left out."""
+    found = {row["topic"] for row in records.select("topic").distinct().collect()}
+    return [*dict.fromkeys(settings.topics), *sorted(found.difference(settings.topics))]
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Settings, Routes]:
     settings = load_settings(spark, folder)
     return load_records(spark, folder), settings, Routes.from_settings(settings)
@@ -129,7 +134,7 @@ def unroutable_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = []
-        for topic in dict.fromkeys(settings.topics):
+        for topic in present_topics(records, settings):
             path = f"{root}/{topic}/unroutable"
             append_partitioned(
                 rows.where(F.col("topic") == topic).drop("topic").repartition("topic_date"), path
@@ -324,7 +329,7 @@ def review_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     rows = reviews.review_state_rows(records, routes)
     try:
         state = reviews.ReviewStateTable(spark, new_work_dir(spark, "review-state"))
-        for topic in dict.fromkeys(settings.topics):
+        for topic in present_topics(records, settings):
             state.merge(topic, rows.where(F.col("topic") == topic))
         return state.view()
     finally:
@@ -426,7 +431,7 @@ def partitioned_append(spark: SparkSession, folder: str) -> DataFrame:
     rows = flatten(keyed.where(routes.condition("closed")), CLOSED)
     root = new_work_dir(spark, "closed-append")
     parts = []
-    for topic in dict.fromkeys(settings.topics):
+    for topic in present_topics(records, settings):
         path = settings.table_path(topic, "closed", root)
         append_partitioned(
             rows.where(F.col("topic") == topic).drop("topic").repartition("topic_date"), path
@@ -443,7 +448,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record, repeated rows kept, appended to its topic's archive and read back."""
     records, settings, _ = _inputs(spark, folder)
     fmt, date = record_time_columns_from_ts(F.col("timestamp"))
-    rows = subscribe(records, settings.topics).select(
+    rows = records.select(
         "topic",
         F.col("value").cast("string").alias("json_data"),
         F.col("offset").cast("string").alias("topic_offset"),
@@ -454,7 +459,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     clustered = rows.repartition("topic", "topic_date").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for topic in dict.fromkeys(settings.topics):
+        for topic in present_topics(records, settings):
             path = settings.table_path(topic, "archive", root)
             append_partitioned(clustered.where(F.col("topic") == topic).drop("topic"), path)
             parts.append(

@@ -188,12 +188,11 @@ def parsed(records):
 def card_activity_timeline(records):
     acc = {}
     for r, obj, et, routes in parsed(records):
-        entries = []
-        if "closed" in routes:
-            entries.append((token(leaf(obj, "tid", "id")), 1, 0, 0))
+        tokens = {token(leaf(obj, "tid", "id"))} if "closed" in routes else set()
         if "review" in routes:
-            entries.append((token(leaf(obj, "entity", "id")), 0, 1, int("review_cases" in routes)))
-        for tok, c, v, k in entries:
+            tokens.add(token(leaf(obj, "entity", "id")))
+        c, v, k = (int(name in routes) for name in ("closed", "review", "review_cases"))
+        for tok in tokens:
             if tok is None:
                 continue
             a = acc.setdefault(tok, [r["timestamp"], r["timestamp"], 0, 0, 0])
