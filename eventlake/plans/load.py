@@ -125,10 +125,9 @@ def output_schema(table: str):
     return ARCHIVE_SCHEMA if table == "archive" else SPECS[table].output_schema()
 
 
-def _present_topics(prepared: DataFrame, topics: list[str]) -> list[str]:
-    # The topic list is configuration-sized; only those with rows get written.
-    present = {r[0] for r in prepared.select("topic").distinct().collect()}
-    return [t for t in topics if t in present]
+def _present_topics(prepared: DataFrame) -> list[str]:
+    """The topics that have rows: few, and all of them are written."""
+    return sorted(r[0] for r in prepared.select("topic").distinct().collect())
 
 
 def write_lake(
@@ -144,7 +143,7 @@ def write_lake(
     wide = wide_rows(prepared, routes, options.transforms).persist(options.storage_level)
     try:
         jobs = []
-        for topic in _present_topics(wide, list(dict.fromkeys(settings.topics))):
+        for topic in _present_topics(wide):
             of_topic = wide.where(F.col("topic") == F.lit(topic))
             for table in tables:
                 rows = (
