@@ -9,10 +9,12 @@ length, and a bit set of the lengths at hand finds each best fit in a few machin
 from __future__ import annotations
 
 import functools
+import os
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 GROUP_PIECES = 20_000
 
 #: Words whose ids a Python worker keeps between batches.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
 
 
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -87,25 +89,45 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._cache: dict[str, bytes] = {}
 
-    def learn(self, texts: list[str]) -> None:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._cache) > CACHED_WORDS:
             self._cache.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(text.replace("\n", " ").split(" "))
-        words = list(new.difference(self._cache))
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self._cache[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text that was learned, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._cache.__getitem__, text.replace("\n", " ").split(" ")))
+        new = {word: _parts(word) for word in set().union(*split).difference(self._cache)}
+        self._learn([part for part in {part for parts in new.values() for part in parts} if part not in self._cache])
+        self._cache.update((word, self._cache[stem] + self._cache[end]) for word, (stem, end) in new.items())
+        return [b"".join(map(self._cache.__getitem__, text)) for text in split]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words a hundred to a text, and cuts the ids where the next word starts."""
+        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
+        encodings = self._tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encodings, strict=True):
+            ids = array("I", encoding.ids).tobytes()
+            starts = [start for start, _ in encoding.offsets]
+            at = end = 0
+            for word in group:
+                end += len(word) + 1
+                cut = bisect_left(starts, end, at)
+                self._cache[word] = ids[4 * at : 4 * cut]
+                at = cut
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word without the punctuation after it, which is tokenised by itself, and that punctuation.
+
+    Many words then share one stem. Lower case is what the tokenizer makes of any text.
+    """
+    stem = word.rstrip(".,;:!?*&$%#|")
+    if not stem or not stem[-1].isalnum():
+        stem = word
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
 
 @functools.lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
     return WordTokenizer(definition)
 
 
@@ -124,12 +146,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         tokenizer = _tokenizer(definition)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            tokenizer.learn(texts)
             doc_ids = batch.column(0).to_pylist()
             for at in range(0, len(texts), 500):
                 rows = []
-                for doc_id, text in zip(doc_ids[at : at + 500], texts[at : at + 500], strict=True):
-                    ids = tokenizer.encode(text) + end
+                for doc_id, ids in zip(doc_ids[at : at + 500], tokenizer.encode(texts[at : at + 500]), strict=True):
+                    ids += end
                     rows += [(doc_id, k, k * capacity, ids[k * width : (k + 1) * width]) for k in range(-(-len(ids) // width))]
                 owner, piece, start, ids = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
