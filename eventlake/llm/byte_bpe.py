@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0  -     　"
 
 #: Words whose ids a Python worker keeps between batches.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
