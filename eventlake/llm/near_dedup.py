@@ -137,25 +137,34 @@ def linked_sets(found: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set the position of the first one that links lead to.
 
     Sets are linked if 100 * intersection >= percent * union. A search goes from set to set and
-    counts the shared shingles with all sets not reached yet, through an inverted index.
+    counts the shared shingles with all sets not reached yet, through an inverted index. Sets that
+    were reached leave the index as soon as they are half of it, so a large group of near copies
+    is not compared with itself again and again.
     """
     lengths = np.array([len(s) for s in found])
     root = np.full(len(found), -1)
-    _, shingle = np.unique(np.concatenate(found), return_inverse=True)
-    owner = np.repeat(np.arange(len(found)), lengths)
-    order = np.argsort(shingle, kind="stable")
-    owners, starts = owner[order], np.r_[0, np.cumsum(np.bincount(shingle))]
+    distinct, shingle = np.unique(np.concatenate(found), return_inverse=True)
     parts = np.split(shingle, np.cumsum(lengths)[:-1])
+    order = np.argsort(shingle, kind="stable")
+    shingle, owners = shingle[order], np.repeat(np.arange(len(found)), lengths)[order]
+    starts = np.r_[0, np.cumsum(np.bincount(shingle))]
+    left = indexed = len(found)
     for first in range(len(found)):
         if root[first] >= 0:
             continue
         root[first], waiting = first, [first]
-        while waiting:
+        left -= 1
+        while waiting and left:
             at = waiting.pop()
             shared = np.bincount(np.concatenate([owners[starts[s] : starts[s + 1]] for s in parts[at]]), minlength=len(found))
             near = np.flatnonzero((root < 0) & (100 * shared >= percent * (lengths + lengths[at] - shared)))
             root[near] = first
             waiting += near.tolist()
+            left -= len(near)
+            if 2 * left < indexed:
+                kept = root[owners] < 0
+                shingle, owners, indexed = shingle[kept], owners[kept], left
+                starts = np.r_[0, np.cumsum(np.bincount(shingle, minlength=len(distinct)))]
     return root
 
 
