@@ -2,15 +2,13 @@
 
 Plan of one load (batch or one micro-batch):
 
-1. Project the record columns, derive ``topic_date`` from the record time.
-2. One shuffle clusters rows by (topic, topic_date[, salt]). Copies of a record
-   share topic and date, so the de-duplication on (topic, partition, offset)
-   runs inside that clustering without a second shuffle, and every date's rows
-   sit in one task, which gives one file per date per table.
-3. Parse every payload once with the union schema; persist that parsed batch.
-4. For each topic, write the archive and every route's flattened rows to
-   ``basePath + topic + suffix``. The writes are independent jobs over the
-   persisted batch and run concurrently.
+1. One shuffle on the record identity (topic, partition, offset), which no date or
+   topic can skew, removes copies.
+2. Each payload is parsed once, with the columns of all requested tables, spread over
+   all tasks; that flat batch is persisted.
+3. For each topic, the archive and every route's rows are clustered by date and written
+   to ``basePath + topic + suffix``: only finished rows meet in one task per date, which
+   gives one file per date per table. The writes are independent jobs and run concurrently.
 
 The persisted batch is released in ``finally``. Lost executors only cost a
 recomputation of their cached blocks from the short scan-and-parse lineage.
@@ -34,16 +32,15 @@ from eventlake.operators.flatten import (
 )
 from eventlake.operators.parse import with_payload
 from eventlake.operators.routing import ROUTE_NAMES, SPECS, Routes
-from eventlake.operators.tables import ARCHIVE_SCHEMA, ENVELOPE_COLUMNS, TYPED_TABLES, TableSpec
+from eventlake.operators.tables import ARCHIVE_SCHEMA, ENVELOPE_COLUMNS, TableSpec
 from eventlake.settings import TABLE_NAMES, Settings
 from eventlake.sinks.parquet import (
     append_partitioned,
     cluster_by_date,
-    date_cluster_keys,
     overwrite_batch,
     read_partitioned,
 )
-from eventlake.sources.records import payload_text, record_time_columns_from_ts, subscribe
+from eventlake.sources.records import RECORD_KEY, payload_text, record_time_columns_from_ts, subscribe
 
 DEFAULT_ROW_CAP = 1_000_000
 
@@ -59,41 +56,41 @@ class LoadOptions:
     storage_level: StorageLevel = field(default_factory=lambda: StorageLevel.MEMORY_AND_DISK)
 
 
-def prepare(records: DataFrame, files_per_date: int = 1) -> DataFrame:
-    """De-duplicated, date-clustered, parsed records ready for the table writers.
+def prepare(records: DataFrame) -> DataFrame:
+    """De-duplicated, parsed records ready for the table writers.
 
     Columns: ``topic, partition, offset, timestamp, key, json_data, topic_offset,
-    topic_time_ms, topic_time, topic_date, payload, event_type`` (+ an internal bucket).
+    topic_time_ms, topic_time, topic_date, payload, event_type``.
     """
     fmt, date = record_time_columns_from_ts(F.col("timestamp"))
-    base = records.select(
-        "topic", "partition", "offset", "timestamp", "key", "value"
-    ).withColumn("topic_date", date)
-    clustered = cluster_by_date(base, files_per_date)
-    # Copies share topic and date (and bucket), so this runs inside the clustering.
-    unique = clustered.dropDuplicates([*date_cluster_keys(files_per_date), "partition", "offset"])
+    unique = records.select("topic", "partition", "offset", "timestamp", "key", "value").dropDuplicates(RECORD_KEY)
     return with_payload(
         unique.withColumn("json_data", payload_text(F.col("value")))
         .drop("value")
         .withColumn("topic_time", fmt)
+        .withColumn("topic_date", date)
     )
 
 
 def wide_rows(
-    prepared: DataFrame, routes: Routes, transforms: Transforms = DEFAULT_TRANSFORMS
+    prepared: DataFrame,
+    routes: Routes,
+    transforms: Transforms = DEFAULT_TRANSFORMS,
+    tables: tuple[str, ...] = TABLE_NAMES,
 ) -> DataFrame:
-    """Every column of every table, each computed once, plus a flag per route.
+    """Every column of the given tables, each computed once, plus a flag per route.
 
     Columns of the same name share their payload path and column job across tables
     (``event_type``, ``time_stamp``, ``entity_id_sha``...), so one flat row serves all
     five writers: a write is then a filter on its route flag and a column selection.
     """
     columns: dict[str, object] = {}
-    for spec in TYPED_TABLES:
+    typed = [name for name in tables if name != "archive"]
+    for spec in (SPECS[name] for name in typed):
         for leaf, col in zip(spec.leaves, leaf_columns(spec, transforms)):
             columns.setdefault(leaf.name, col)
     env = dict(zip(ENVELOPE_COLUMNS, envelope_columns(transforms)))
-    flags = [routes.condition(name).alias(f"_on_{name}") for name in ROUTE_NAMES]
+    flags = [routes.condition(name).alias(f"_on_{name}") for name in typed]
     return prepared.select(
         "topic",
         "json_data",
@@ -140,7 +137,7 @@ def write_lake(
 ) -> None:
     """Write the five tables of every topic present; append, or replace one batch id."""
     routes = Routes.from_settings(settings)
-    wide = wide_rows(prepared, routes, options.transforms).persist(options.storage_level)
+    wide = wide_rows(prepared, routes, options.transforms, tables).persist(options.storage_level)
     try:
         jobs = []
         for topic in _present_topics(wide):
@@ -149,6 +146,7 @@ def write_lake(
                 rows = (
                     archive_rows(of_topic) if table == "archive" else table_rows(of_topic, table)
                 ).drop("topic")
+                rows = cluster_by_date(rows, options.files_per_date, ("topic_offset",), ())
                 cap = options.default_row_cap if table == "default" else None
                 jobs.append((rows, settings.table_path(topic, table, root), cap))
 
@@ -203,7 +201,7 @@ def load_lake(
     options: LoadOptions = LoadOptions(),
 ) -> None:
     """Batch load of all subscribed records into the five tables per topic."""
-    prepared = prepare(subscribe(records, settings.topics), options.files_per_date)
+    prepared = prepare(subscribe(records, settings.topics))
     write_lake(prepared, settings, root, options=options)
 
 
@@ -230,13 +228,14 @@ def rebuild_from_archive(
             for table in ("closed", "review", "review_cases", "default"):
                 spec: TableSpec = SPECS[table]
                 rows = flatten_from_archive(keyed, routes, spec, options.transforms)
+                rows = cluster_by_date(rows, options.files_per_date, ("topic_offset",), ())
                 cap = options.default_row_cap if table == "default" else None
                 jobs.append((rows, settings.table_path(topic, table, target_root), cap))
 
             def run(job):
                 rows, path, cap = job
                 writer = (
-                    rows.write.mode("overwrite")
+                    rows.drop("_date_bucket").write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("topic_date")
                 )
@@ -251,8 +250,8 @@ def rebuild_from_archive(
 
 
 def rebuild_keyed(archive: DataFrame) -> DataFrame:
-    """Archive rows with the parsed payload, clustered by date for one file per date."""
-    base = archive.where(F.col("json_data").isNotNull()).repartition(F.col("topic_date"))
+    """Archive rows with the parsed payload, parsed once for all tables."""
+    base = archive.where(F.col("json_data").isNotNull())
     return with_payload(base.withColumn("topic_time_ms", F.lit(None).cast("string")))
 
 

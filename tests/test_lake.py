@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
+from eventlake.operators.flatten import flatten
 from eventlake.operators.parse import keyed_records
-from eventlake.operators.routing import Routes
+from eventlake.operators.routing import SPECS, Routes
 from eventlake.operators.views import record_date
 from eventlake.plans import load as lake
 from eventlake.plans import queries as q
 from eventlake.settings import Settings
 from eventlake.sources.records import read_record_stream
 from eventlake.streaming import jobs as s
-from eventlake.streaming.lake import run_until_done, start_lake_stream
+from eventlake.streaming.lake import read_partials, run_until_done, start_lake_stream, start_partial_aggregate_stream
 from records import records_df, settings_df
 
 
@@ -92,11 +93,11 @@ def _inbox(spark, tmp_path: Path, one_file_per_record: bool):
     return everything, inbox
 
 
-def _stream_counts(spark, tmp_path, inbox, settings, name, max_files=None, inject_failure=False):
+def _stream_counts(spark, tmp_path, inbox, settings, name, max_files=None):
     root, checkpoint = str(tmp_path / name), str(tmp_path / f"{name}-ckpt")
     stream = read_record_stream(spark, inbox, max_files_per_trigger=max_files)
     query = start_lake_stream(
-        spark, stream, settings, root, checkpoint, available_now=True, inject_failure=inject_failure
+        spark, stream, settings, root, checkpoint, available_now=True
     )
     run_until_done(query)
     return root, rows_of_spark(lake.lake_counts(spark, settings, root))
@@ -124,16 +125,20 @@ def test_backfill_in_bounded_batches(spark, tmp_path):
     assert_same_rows(rows_of_spark(lake.lake_counts(spark, settings, root)), expected, "backfill")
 
 
-def test_crash_between_writes_then_restart(spark, tmp_path):
+def test_crash_between_writes_then_restart(spark, tmp_path, monkeypatch):
     settings = Settings.from_frame(settings_df(spark))
     everything, inbox = _inbox(spark, tmp_path, False)
     root, checkpoint = str(tmp_path / "lake"), str(tmp_path / "ckpt")
-    query = start_lake_stream(
-        spark, read_record_stream(spark, inbox), settings, root, checkpoint,
-        available_now=True, inject_failure=True,
-    )
-    with pytest.raises(Exception):
-        run_until_done(query)
+
+    def two_tables_only(prepared, settings, root, batch_key, options, tables):
+        lake.write_lake(prepared, settings, root, batch_key, options, tables[:2])
+        raise RuntimeError("made-up crash between two table writes")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up crash"):
+        patched.setattr("eventlake.streaming.lake.write_lake", two_tables_only)
+        run_until_done(
+            start_lake_stream(spark, read_record_stream(spark, inbox), settings, root, checkpoint, available_now=True)
+        )
     for _ in range(2):  # the restart completes the batch; a second restart adds nothing
         run_until_done(
             start_lake_stream(spark, read_record_stream(spark, inbox), settings, root, checkpoint, available_now=True)
@@ -142,6 +147,38 @@ def test_crash_between_writes_then_restart(spark, tmp_path):
     assert_same_rows(rows_of_spark(lake.lake_counts(spark, settings, root)), expected, "restart")
 
 
+def test_copies_in_later_runs_add_nothing(spark, tmp_path):
+    settings = Settings.from_frame(settings_df(spark))
+    records = records_df(spark, PAYLOADS, topic="t1")
+    inbox, root, partials = (str(tmp_path / name) for name in ("inbox", "lake", "partials"))
+    for _ in range(3):  # every run delivers all records again
+        records.write.mode("append").parquet(inbox)
+        stream = read_record_stream(spark, inbox)
+        run_until_done(start_lake_stream(spark, stream, settings, root, str(tmp_path / "ckpt"), available_now=True))
+        run_until_done(start_partial_aggregate_stream(
+            spark, stream, lambda batch: batch.groupBy("topic").agg(F.count(F.lit(1)).alias("records")),
+            partials, str(tmp_path / "partials-ckpt"), available_now=True,
+        ))
+    expected = rows_of_spark(expected_counts(records, settings).select("topic", "table_name", "topic_date", "rows"))
+    assert_same_rows(rows_of_spark(lake.lake_counts(spark, settings, root)), expected, "redelivery")
+    counts = read_partials(spark, partials, "topic string, records bigint")
+    assert [tuple(r) for r in counts.collect()] == [("t1", len(PAYLOADS))]
+
+
+def test_written_columns_equal_flattened_ones(spark, sf001, tmp_path):
+    settings, records = q.load_settings(spark, sf001), q.load_records(spark, sf001)
+    lake.load_lake(records, settings, str(tmp_path / "lake"))
+    lake.rebuild_from_archive(spark, settings, str(tmp_path / "lake"), str(tmp_path / "rebuilt"))
+    keyed, routes = keyed_records(records.dropDuplicates(["topic", "partition", "offset"])), Routes.from_settings(settings)
+    for name, spec in SPECS.items():
+        rows = flatten(keyed.where(routes.condition(name)), spec, keep=("topic",))
+        for topic in settings.topics:
+            expected = rows_of_spark(rows.where(F.col("topic") == topic).select(*spec.columns))
+            for root in ("lake", "rebuilt"):
+                table = lake.read_lake_table(spark, settings, topic, name, str(tmp_path / root))
+                assert_same_rows(rows_of_spark(table.select(*spec.columns)), expected, f"{root} {topic} {name}")
+
+
 def test_replayed_batch_replaces_its_rows(spark, tmp_path):
     settings = Settings.from_frame(settings_df(spark))
     records = records_df(spark, PAYLOADS, topic="t1")
