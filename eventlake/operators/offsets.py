@@ -7,6 +7,8 @@ per-partition tables whose size is the number of partitions times groups.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,38 @@ def start_offsets(commits: DataFrame, partitions: DataFrame, group_id: str) -> D
     )
 
 
+def takeover_offsets(commits: DataFrame, partitions: DataFrame, group_id: str, topics: list[str]) -> DataFrame:
+    """Per (topic, partition) of the topics: where a live reader takes over from ``group_id``.
+
+    That is the group's position, if the log still holds it. Where it doesn't, or where the group
+    never committed, reading starts at the earliest retained offset, so that no record is skipped.
+    ``resumed`` tells whether the position was used. A partition without a snapshot starts at its position.
+    """
+    wanted = F.col("topic").isin(topics)
+    mine = latest_commits(commits.where((F.col("group_id") == group_id) & wanted))
+    snapshot = partitions.where(wanted).dropDuplicates(["topic", "partition"])
+    held = F.col("committed").isNotNull() & F.coalesce(
+        F.col("committed").between(F.col("earliest_offset"), F.col("latest_offset")), F.lit(True)
+    )
+    return snapshot.join(mine, ["topic", "partition"], "full").select(
+        "topic",
+        "partition",
+        F.when(held, F.col("committed")).otherwise(F.col("earliest_offset")).alias("start_offset"),
+        held.alias("resumed"),
+    )
+
+
+def starting_offsets(starts: DataFrame) -> str:
+    """Start offsets as the ``startingOffsets`` text of the log source: one entry per partition of the log.
+
+    The source reads it only when its query starts without a checkpoint.
+    """
+    by_topic: dict[str, dict[str, int]] = {}
+    for row in starts.select("topic", "partition", "start_offset").collect():
+        by_topic.setdefault(row["topic"], {})[str(row["partition"])] = row["start_offset"]
+    return json.dumps(by_topic)
+
+
 def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset; a partition without one is read whole.
 

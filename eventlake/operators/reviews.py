@@ -93,17 +93,53 @@ def top_merchants_by_cases(records: DataFrame, routes: Routes, k: int = 20) -> D
     )
 
 
-def rule_hit_counts(records: DataFrame, routes: Routes) -> DataFrame:
-    """Rows per (record date, rule) whose rules array carries the rule (once per row)."""
-    rows = review_rows(records, routes, ["topic_date", "rules"])
-    elements = F.from_json(F.col("rules"), "array<variant>")
+def rule_names(col: str = "rules"):
+    """The distinct string elements of a JSON array of rules; other elements are ignored."""
     strings = F.transform(
-        elements,
+        F.from_json(F.col(col), "array<variant>"),
         lambda e: F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string")),
     )
-    rules = F.array_distinct(F.array_compact(strings))
+    return F.array_distinct(F.array_compact(strings))
+
+
+def rule_effectiveness(records: DataFrame, routes: Routes) -> DataFrame:
+    """Per rule: its decided cases, how many proved risky, and how that compares with all decided cases.
+
+    ``only_catch`` counts the risky cases on which no other rule fired.
+    """
+    decided = (
+        case_rows(records, routes, ["review_status", "rules"])
+        .select(normalized_status().alias("status"), rule_names().alias("names"))
+        .where(F.col("status").isin("risk", "no-risk"))
+        .select((F.col("status") == "risk").cast("int").alias("risk"), "names")
+    )
+    risk_share = decided.agg(F.avg("risk").alias("share")).scalar()
+    return (
+        decided.select("risk", (F.size("names") == 1).alias("alone"), F.explode("names").alias("rule"))
+        .groupBy("rule")
+        .agg(
+            F.count(F.lit(1)).alias("fired"),
+            F.sum("risk").alias("risky"),
+            F.count(F.when((F.col("risk") == 1) & F.col("alone"), 1)).alias("only_catch"),
+        )
+        .withColumn("precision", F.col("risky") / F.col("fired"))
+        .withColumn("share", risk_share)
+        .select(
+            "rule",
+            "fired",
+            "risky",
+            "precision",
+            F.when(F.col("share") > 0, F.col("precision") / F.col("share")).alias("lift"),
+            "only_catch",
+        )
+    )
+
+
+def rule_hit_counts(records: DataFrame, routes: Routes) -> DataFrame:
+    """Rows per (record date, rule) whose rules array carries the rule (once per row)."""
+    rows = review_rows(records, routes, ["topic_date", "rules"])
     return (
-        rows.select("topic_date", F.explode(rules).alias("rule"))
+        rows.select("topic_date", F.explode(rule_names()).alias("rule"))
         .groupBy("topic_date", "rule")
         .agg(F.count(F.lit(1)).alias("records"))
     )

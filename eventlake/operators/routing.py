@@ -10,6 +10,7 @@ only the raw archive keeps it.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,12 +45,8 @@ class Routes:
         """Predicate of one route over the event type column."""
         et = F.col("event_type") if event_type is None else event_type
         if route == "default":
-            return (
-                et.isNotNull()
-                & ~et.contains(self.closed)
-                & ~et.contains(self.review)
-                & ~et.contains(self.review_cases)
-            )
+            # One predicate, so that a filter which Spark merges with the parse holds the parse once.
+            return ~et.rlike("|".join(re.escape(p) for p in (self.closed, self.review, self.review_cases)))
         return et.contains(getattr(self, route))
 
     def matched(self, event_type: Column | None = None) -> Column:

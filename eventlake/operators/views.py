@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from eventlake.operators.flatten import DEFAULT_TRANSFORMS, Transforms, flatten
 from eventlake.operators.parse import keyed_records
 from eventlake.operators.routing import SPECS, Routes
-from eventlake.sources.records import RECORD_KEY
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are exact, so any copy will do."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset) of a frame that holds these columns.
+
+    Copies are exact, so they agree in all columns. Comparing whole rows lets Spark aggregate by
+    hash, where picking one row per key would sort.
+    """
+    return df.distinct()
 
 
 def typed_rows(

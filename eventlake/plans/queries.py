@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from eventlake import settings as settings_mod
 from eventlake.functions.times import event_date, normalize_time, topic_date
 from eventlake.functions.tokens import sha256_upper_token
-from eventlake.operators import cards, offsets, quality, records as record_ops, reviews, sketches, windows
+from eventlake.operators import backlog, cards, offsets, quality, records as record_ops, reviews, sketches, windows
 from eventlake.operators.flatten import Transforms, flatten
 from eventlake.operators.parse import event_types, keyed_records, payload_field
 from eventlake.operators.routing import SPECS, Routes, exclude_tagged, fanout, route_rows
@@ -259,7 +259,7 @@ def route_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.payload_validation(load_records(spark, folder))
+    return quality.payload_validation(load_records(spark, folder), new_work_dir(spark, "payload-checks"))
 
 
 def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +303,8 @@ rule_hit_counts = _with_routes(reviews.rule_hit_counts)
 incident_list_summary = _with_routes(reviews.incident_list_summary)
 card_activity_timeline = _with_routes(cards.card_activity_timeline)
 time_to_close = _with_routes(cards.time_to_close)
+token_collisions = _with_routes(cards.token_collisions)
+open_case_backlog = _with_routes(backlog.open_case_backlog)
 card_case_bursts = _with_routes(cards.card_case_bursts)
 analyst_sessions = _with_routes(windows.analyst_sessions)
 failed_login_windows = _with_routes(windows.failed_login_windows)
@@ -311,6 +313,12 @@ approx_distinct_cards_daily = _with_routes(sketches.approx_distinct_cards_daily)
 approx_duration_quantiles = _with_routes(sketches.approx_duration_quantiles)
 
 
+def rule_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each fraud rule's past cases proved risky, against all decided cases."""
+    history = read_records(spark, table_path(folder, "case_history"))
+    return reviews.rule_effectiveness(history, Routes.from_settings(load_settings(spark, folder)))
+
+
 def review_status_model(spark: SparkSession, folder: str) -> DataFrame:
     from eventlake.operators import model
 
@@ -362,6 +370,12 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(*_offset_tables(spark, folder))
 
 
+def consumer_group_takeover(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a live reader takes over from the consumer group of the settings, per partition."""
+    settings = load_settings(spark, folder)
+    return offsets.takeover_offsets(*_offset_tables(spark, folder), settings["group_id"], settings.topics)
+
+
 # ---------------------------------------------------------------------------
 # The lake: batch loads, rebuilds, writes
 

@@ -21,8 +21,8 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 BLANKS = "".join(chr(c) for c in range(0x21))
 
 
-def load_records(folder: str) -> list[dict]:
-    table = pq.read_table(f"{folder}/activity_records.parquet").to_pylist()
+def load_records(folder: str, name: str = "activity_records") -> list[dict]:
+    table = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
     for r in table:
         r["ms"] = (r["timestamp"] - EPOCH) // dt.timedelta(milliseconds=1)
     return table
@@ -734,3 +734,61 @@ def committed_starts(folder, group):
     starts = {(p["topic"], p["partition"]): p["earliest_offset"] for p in parts}
     starts.update({k: v[1] for k, v in latest.items()})
     return starts
+
+
+def token_collisions(records):
+    groups = defaultdict(set)
+    for card, tok in tokenize_cards(records):
+        groups[tok].add(card)
+    out = []
+    for tok, ids in groups.items():
+        if len(ids) > 1:
+            stripped = {i.strip(BLANKS) for i in ids}
+            out.append((tok, sorted(ids, key=lambda s: s.encode()), len(stripped), len(stripped) > 1))
+    return out
+
+
+def open_case_backlog(records):
+    day = lambda r: dt.date.fromisoformat(record_date(r))
+    cases, closures = [], defaultdict(list)
+    for r, obj, et, routes in parsed(records):
+        if "review_cases" in routes and (tok := token(leaf(obj, "entity", "id"))) is not None:
+            cases.append((r, tok))
+        if "closed" in routes and (tok := token(leaf(obj, "tid", "id"))) is not None:
+            closures[tok].append(r)
+    end = max(day(r) for r in records)
+    spans = defaultdict(list)
+    for r, tok in cases:
+        later = [c for c in closures[tok] if c["timestamp"] >= r["timestamp"]]
+        closed = day(min(later, key=lambda c: c["timestamp"])) if later else None
+        spans[r["topic"]].append((day(r), closed))
+    out = []
+    for topic, rows in spans.items():
+        at = min(o for o, _ in rows)
+        while at <= end:
+            still = [o for o, c in rows if o <= at and (c is None or c > at)]
+            opened, closed = sum(o == at for o, _ in rows), sum(c == at for _, c in rows)
+            out.append((topic, at, opened, closed, len(still), min(still, default=None)))
+            at += dt.timedelta(days=1)
+    return out
+
+
+def rule_effectiveness(records):
+    decided = []
+    for r, obj, et, routes in parsed(records):
+        status = (leaf(obj, "reviewStatus") or "").strip().lower()
+        if "review_cases" in routes and status in ("risk", "no-risk"):
+            try:
+                rules = json.loads(leaf(obj, "rules") or "null")
+            except ValueError:
+                rules = None
+            names = {e for e in rules if isinstance(e, str)} if isinstance(rules, list) else set()
+            decided.append((status == "risk", names))
+    share = sum(risk for risk, _ in decided) / len(decided) if decided else 0
+    out = []
+    for rule in set().union(*(names for _, names in decided)):
+        risks = [risk for risk, names in decided if rule in names]
+        precision = sum(risks) / len(risks)
+        only = sum(risk and names == {rule} for risk, names in decided)
+        out.append((rule, len(risks), sum(risks), precision, precision / share if share else None, only))
+    return out

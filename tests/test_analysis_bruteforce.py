@@ -25,6 +25,8 @@ JOBS = [
     "normalize_timestamps",
     "derive_topic_date",
     "late_record_placement",
+    "token_collisions",
+    "open_case_backlog",
 ]
 
 
@@ -45,6 +47,13 @@ def test_job_matches_model(spark, folder, records, name):
     assert_same_rows(actual, expected, name)
 
 
+def test_rule_effectiveness_matches_model(spark, folder):
+    actual = rows_of_spark(q.rule_effectiveness(spark, folder))
+    expected = [tuple(_norm(v) for v in row) for row in brute.rule_effectiveness(brute.load_records(folder, "case_history"))]
+    assert actual
+    assert_same_rows(actual, expected, "rule_effectiveness")
+
+
 MORE = [
     "tokenize_cards",
     "derive_event_date",

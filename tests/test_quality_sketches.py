@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import brute
-from eventlake.operators.quality import payload_validation
+from eventlake.operators.quality import _plainly_ok, classify_payload, payload_reasons, payload_validation
 from eventlake.plans import queries as q
 from records import records_df
 
@@ -32,10 +34,28 @@ VALIDATION = [
 ]
 
 
-def test_payload_validation_reasons(spark):
+def test_payload_validation_reasons(spark, tmp_path):
     df = records_df(spark, [p for p, _ in VALIDATION])
-    got = {r["offset"]: (r["reason"], r["valid"]) for r in payload_validation(df).collect()}
+    path = str(tmp_path / "checked")
+    got = {r["offset"]: (r["reason"], r["valid"]) for r in payload_validation(df, path).collect()}
     assert [got[i] for i in range(len(VALIDATION))] == [(r, r == "ok") for _, r in VALIDATION]
+    quarantine = {r["offset"]: r["value"] for r in spark.read.parquet(f"{path}/valid=false").collect()}
+    assert quarantine == {i: p for i, (p, reason) in enumerate(VALIDATION) if reason != "ok"}
+
+
+def test_built_in_check_agrees_with_strict_check(spark, data_dir):
+    df = q.load_records(spark, str(data_dir / "odd"))
+    got = {tuple(r[:3]): r["reason"] for r in payload_reasons(df).select("topic", "partition", "offset", "reason").collect()}
+    rows = df.select("topic", "partition", "offset", "value").collect()
+    assert got == {tuple(r[:3]): classify_payload(r["value"]) for r in rows}
+
+
+def test_valid_payloads_stay_out_of_python(spark):
+    # Made up for the test: a long number, nested repeated names, escapes and a text that closes the wrapper early.
+    sound = [b'{"eventType":"a","n":' + b"7" * 5000 + b"}", b'{"eventType":"a","b":{"x":1,"x":[]}}', '{"eventType":"\\u00e9é"}'.encode()]
+    unsound = [b'{"eventType":"a"}}', b'{"eventType":"a"},{"w":1', b'{"eventType":"a"}],"x":[1', b'{"eventType":"a"},{}', b'{"eventType":"a",}', None]
+    df = records_df(spark, sound + unsound).select("offset", _plainly_ok(F.col("value")).alias("fine"))
+    assert {r["offset"]: r["fine"] for r in df.collect()} == {i: i < len(sound) for i in range(len(sound + unsound))}
 
 
 def test_distinct_cards_within_five_percent(spark, data_dir):
