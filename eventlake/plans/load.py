@@ -62,10 +62,16 @@ def prepare(records: DataFrame) -> DataFrame:
     Columns: ``topic, partition, offset, timestamp, key, json_data, topic_offset,
     topic_time_ms, topic_time, topic_date, payload, event_type``.
     """
+    return parsed_records(
+        records.select("topic", "partition", "offset", "timestamp", "key", "value").dropDuplicates(RECORD_KEY)
+    )
+
+
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Parsed records as :func:`prepare` gives them, repeated ones kept."""
     fmt, date = record_time_columns_from_ts(F.col("timestamp"))
-    unique = records.select("topic", "partition", "offset", "timestamp", "key", "value").dropDuplicates(RECORD_KEY)
     return with_payload(
-        unique.withColumn("json_data", payload_text(F.col("value")))
+        records.withColumn("json_data", payload_text(F.col("value")))
         .drop("value")
         .withColumn("topic_time", fmt)
         .withColumn("topic_date", date)

@@ -82,12 +82,19 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
+    """Write a small file whole: a reader, also after a crash, finds the old text or the new one."""
+    fs, new = hadoop_fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.new")
+    out = fs.create(new, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    overwrite = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(new.toUri(), sc._jsc.hadoopConfiguration())
+    files.rename(new, hadoop.Path(path), overwrite)
 
 
 def stable_id(spark: SparkSession, folder: str, name: str = "_eventlake_id") -> str:
