@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import decimal
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.operators.flatten import flatten
+from eventlake.functions.tokens import sha256_upper_token
+from eventlake.operators.flatten import Transforms, flatten
 from eventlake.operators.parse import keyed_records
 from eventlake.operators.routing import SPECS, Routes, fanout
 from eventlake.operators.tables import CLOSED, DEFAULT, REVIEW, REVIEW_CASES
@@ -147,3 +149,12 @@ def test_same_named_columns_mean_the_same_across_tables():
         for leaf in spec.leaves:
             meaning = (leaf.path, leaf.dtype, leaf.via)
             assert seen.setdefault(leaf.name, meaning) == meaning, leaf.name
+
+
+def test_custom_token_and_time_rules(spark):
+    # Made up for the test: a padded card id and a time that the usual rules would rewrite.
+    df = records_df(spark, ['{"eventType":"incidentClosed","tid":{"id":" 4000 "},"timestamp":"2025-03-01T10:00:00Z"}'])
+    transforms = Transforms(token=sha256_upper_token, time=lambda c: c)
+    row = flatten(keyed_records(df, CLOSED.schema()).where(ROUTES.condition("closed")), CLOSED, transforms).first()
+    assert row["tid_id_sha"] == hashlib.sha256(b"4000").hexdigest().upper()
+    assert row["time_stamp"] == "2025-03-01T10:00:00Z"
