@@ -184,33 +184,52 @@ def test_groups_in_blocks_give_the_same_components(spark, monkeypatch):
 # --- language models
 
 
-def test_losses_equal_counted_chances(spark, docs, empty):
-    rows = [(1, "a b a b c"), (2, "a b"), (3, "c c a"), (4, None), (5, "zz")]
-    got = {r["doc_id"]: r for r in lm_scoring.score_documents(documents(spark, rows), documents(spark, rows[:2])).collect()}
+def _check_losses(spark, rows, target):
+    """Scores against chances counted word by word."""
+    got = {r["doc_id"]: r for r in lm_scoring.score_documents(documents(spark, rows), documents(spark, rows[:target])).collect()}
     texts = {i: (text or "").split() for i, text in rows}
-    slots = 1 << lm_scoring.WORD_BITS
+    vocabulary = len({w for words in texts.values() for w in words})
 
-    def loss(words, corpus):
+    def losses(corpus):
         single = Counter(w for text in corpus for w in text)
         before = Counter(v for text in corpus for v in [None, *text[:-1]] if text)
         pairs = Counter(p for text in corpus for p in zip([None, *text[:-1]], text, strict=False))
-        total = 0.0
-        for v, w in zip([None, *words[:-1]], words, strict=False):
-            chance = (single[w] + 1) / (sum(single.values()) + slots)
-            total -= np.log((pairs[v, w] + lm_scoring.PRIOR * chance) / (before[v] + lm_scoring.PRIOR))
-        return total / len(words)
+        tokens = sum(single.values())
+
+        def loss(words):
+            total = 0.0
+            for v, w in zip([None, *words[:-1]], words, strict=False):
+                chance = (single[w] + 1) / (tokens + vocabulary)
+                total -= np.log((pairs[v, w] + lm_scoring.PRIOR * chance) / (before[v] + lm_scoring.PRIOR))
+            return total / len(words)
 
+        return loss
+
+    target_loss, background_loss = losses([texts[i] for i, _ in rows[:target]]), losses(texts.values())
+    assert len(got) == len(rows)
     for i, words in texts.items():
         assert got[i]["n_tokens"] == len(words)
         if words:
-            assert got[i]["target_loss"] == pytest.approx(loss(words, [texts[1], texts[2]]), rel=1e-4)
-            assert got[i]["background_loss"] == pytest.approx(loss(words, texts.values()), rel=1e-4)
+            assert got[i]["target_loss"] == pytest.approx(target_loss(words), rel=1e-9)
+            assert got[i]["background_loss"] == pytest.approx(background_loss(words), rel=1e-9)
             assert got[i]["score"] == pytest.approx(got[i]["target_loss"] - got[i]["background_loss"])
-    assert got[4]["score"] is None
+        else:
+            assert got[i]["score"] is None
+
+
+def test_losses_equal_counted_chances(spark, docs, empty):
+    _check_losses(spark, [(1, "a b a b c"), (2, "a b"), (3, "c c a"), (4, None), (5, "zz")], 2)
     assert lm_scoring.score_documents(docs, empty).count() == len(TEXTS)
     assert lm_scoring.score_documents(empty, docs).count() == 0
 
 
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", 1 << 18)
+    monkeypatch.setattr(lm_scoring, "RANGE_BYTES", 1 << 19)
+    rows = [(i, " ".join(f"w{i * 7000 + k}" for k in range(10_000))) for i in range(30)]
+    _check_losses(spark, [*rows, (100, prose(1, 500)), (101, "")], 9)
+
+
 # --- toxicity
 
 
