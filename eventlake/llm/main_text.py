@@ -5,6 +5,9 @@ itself: many links or boilerplate markup make it bad, enough length and stop wor
 and what is too short or too unusual to tell stays open. The second pass gives each open block
 the label of its nearest decided neighbours, so that a one-word paragraph inside an article stays
 and one between menus goes.
+
+Class names, ids and forms only hint at boilerplate, since a wrapper around the whole page can have
+them too. Such a mark is dropped if the page would have hardly any running text without its element.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ SILENT_TAGS = frozenset("button canvas datalist head iframe math noscript object
 #: Silent elements in which markup isn't parsed.
 RAW_TAGS = frozenset("iframe noscript script style textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 BOILERPLATE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in class names and ids of elements that hold no main text.
 BOILERPLATE_NAMES = frozenset(
@@ -61,6 +64,8 @@ BOILERPLATE_NAMES = frozenset(
     teaser toolbar widget
     """.split()
 )
+#: Names that start with these tell what an element has or lacks, as in has-sidebar, not what it is.
+DESCRIBING_WORDS = frozenset("has no with without".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 
 _MARKUP = re.compile(
@@ -79,6 +84,8 @@ class Block:
     linked: int  #: characters inside links
     region: int  #: number of the content element it lies in, 0 outside of any
     boilerplate: bool  #: lies in markup that never holds main text
+    #: Elements around it whose name or form hints at boilerplate, outermost first: a number and the region each lies in.
+    marks: tuple[tuple[int, int], ...] = ()
 
 
 @dataclass
@@ -87,24 +94,28 @@ class _Element:
     boilerplate: bool
     silent: bool
     region: int
+    marks: tuple[tuple[int, int], ...] = ()
 
 
-def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
+def _boilerplate(tag: str, attributes: str, in_content: bool) -> tuple[bool, bool]:
+    """Whether an element surely holds boilerplate, and whether its name or form hints at it."""
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_content):
-        return True
+        return True, False
+    hinted = tag == "form"
     if not attributes or tag in ("html", "body", *CONTENT_TAGS):
-        return False
+        return False, hinted
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
-            words = {word.lower() for word in _NAME_WORDS.findall(value)}
-            if words & BOILERPLATE_NAMES or ("header" in words and not in_content):
-                return True
+            for part in value.split():
+                words = [word.lower() for word in _NAME_WORDS.findall(part)]
+                if words and words[0] not in DESCRIBING_WORDS:
+                    hinted = hinted or not BOILERPLATE_NAMES.isdisjoint(words) or ("header" in words and not in_content)
         elif name == "role" and value.lower() in BOILERPLATE_ROLES:
-            return True
+            return True, False
         elif name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-    return False
+            return True, False
+    return False, hinted
 
 
 def blocks_of(page: str) -> Iterator[Block]:
@@ -113,7 +124,7 @@ def blocks_of(page: str) -> Iterator[Block]:
     top = _Element("", False, False, 0)
     pieces: list[str] = []
     linked: list[str] = []
-    regions = links = breaks = at = 0
+    regions = hints = links = breaks = at = 0
 
     def collapsed(parts: list[str]) -> str:
         return " ".join(html.unescape("".join(parts)).split())
@@ -123,7 +134,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         breaks = 0
         if pieces:
             if text := collapsed(pieces):
-                yield Block(text, len(collapsed(linked)), top.region, top.boilerplate)
+                yield Block(text, len(collapsed(linked)), top.region, top.boilerplate, top.marks)
             pieces.clear()
             linked.clear()
 
@@ -161,15 +172,21 @@ def blocks_of(page: str) -> Iterator[Block]:
                     pass
                 top = stack[-1] if stack else _Element("", False, False, 0)
         elif not markup[3].endswith("/"):
-            boilerplate = top.boilerplate or _is_boilerplate(tag, markup[3], top.region > 0)
-            if boilerplate and not top.boilerplate:
+            boilerplate, hinted = (True, False) if top.boilerplate else _boilerplate(tag, markup[3], top.region > 0)
+            marks = top.marks
+            if hinted:
+                hints += 1
+                marks = (*marks, (hints, top.region))
+            elif tag == "main":
+                marks = ()
+            if hinted or boilerplate != top.boilerplate:
                 yield from finish()
             region = top.region
             if tag in CONTENT_TAGS and not boilerplate:
                 regions += 1
                 region = regions
-            if tag in BLOCK_TAGS or tag in SILENT_TAGS or boilerplate != top.boilerplate:
-                top = _Element(tag, boilerplate, top.silent or tag in SILENT_TAGS, region)
+            if tag in BLOCK_TAGS or tag in SILENT_TAGS or hinted or boilerplate != top.boilerplate:
+                top = _Element(tag, boilerplate, top.silent or tag in SILENT_TAGS, region, marks)
                 stack.append(top)
             if tag in RAW_TAGS:  # up to the closing tag everything is raw text
                 end = re.compile(rf"</{tag}\b", re.I).search(page, at)
@@ -194,6 +211,35 @@ def judge(block: Block) -> str:
     return OPEN if block.region or density >= STOP_DENSITY / 2 else BAD
 
 
+def drop_wrapper_marks(blocks: list[Block]) -> None:
+    """Decides which hints at boilerplate hold, and marks the blocks inside those elements as boilerplate.
+
+    While the rest of the page has hardly any running text, the outermost marked element with the most of
+    it counts as a wrapper if it holds an article or most of the page. Marks inside a wrapper are looked at next.
+    """
+    marked = [block for block in blocks if block.marks and not block.boilerplate]
+    if marked:
+        free = sum(len(block.text) for block in blocks if not block.marks and judge(block) == GOOD)
+        half = sum(len(block.text) for block in blocks) / 2
+        running = {id(block) for block in marked if judge(block) == GOOD} if free < LONG else set()
+        while free < LONG:
+            inside: dict[tuple[int, int], list[Block]] = {}
+            for block in marked:
+                if block.marks and id(block) in running:
+                    inside.setdefault(block.marks[0], []).append(block)
+            sizes = {mark: sum(len(block.text) for block in held) for mark, held in inside.items()}
+            wrappers = [mark for mark, size in sizes.items() if size > free and (size >= max(half, LONG) or any(block.region != mark[1] for block in inside[mark]))]
+            if not wrappers:
+                break
+            wrapper = max(wrappers, key=sizes.__getitem__)
+            for block in marked:
+                if block.marks[:1] == (wrapper,):
+                    block.marks = block.marks[1:]
+                    free += len(block.text) if not block.marks and id(block) in running else 0
+    for block in marked:
+        block.boilerplate = bool(block.marks)
+
+
 def settle(blocks: list[Block], labels: list[str]) -> list[bool]:
     """Second pass: whether each block is kept, open ones by their nearest decided neighbours.
 
@@ -226,6 +272,7 @@ def settle(blocks: list[Block], labels: list[str]) -> list[bool]:
 def main_text(page: str | None) -> str:
     """The page's main text, one line for each block; empty if there is none."""
     blocks = list(blocks_of(page or ""))
+    drop_wrapper_marks(blocks)
     kept = settle(blocks, [judge(block) for block in blocks])
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 

@@ -33,6 +33,22 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text.main_text(page) == f"{long}\nYes.\n{long}"
 
 
+LONG_TEXT = "It was the stone in the river that they had been looking for all of the day, and it was there when they came back to it."
+
+
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div id="page" class="no-ads"', "form action=/", 'div class="sidebar-layout"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrapper_around_the_page_keeps_its_text(wrapper, inner):
+    ad = "<div class=ad><p>Buy it now, as it is the best of all that you can have in this or in the next of the years.</p></div>"
+    body = f"<nav><a href=x>Home</a></nav><{inner}><p>{LONG_TEXT}</p>{ad}<p>{LONG_TEXT}</p></{inner}>"
+    assert main_text.main_text(f"<body><{wrapper}>{body}</{wrapper.split()[0]}></body>") == f"{LONG_TEXT}\n{LONG_TEXT}"
+
+
+def test_comments_stay_out_however_long():
+    comments = f"<section id=comments>{f'<article><p>{LONG_TEXT}</p></article>' * 9}</section>"
+    assert main_text.main_text(f"<div><p>{LONG_TEXT}</p><p>{LONG_TEXT}</p></div>{comments}") == f"{LONG_TEXT}\n{LONG_TEXT}"
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p"), (5, "u", "<div " * 3000), (6, "u", "<!-- open"), (1, "u", PAGE)]
     pages = spark.createDataFrame([(*row, 0) for row in rows], "page_id bigint, url string, html string, text int")
