@@ -52,6 +52,8 @@ BLOCK_TAGS = frozenset(
 SILENT_TAGS = frozenset("button canvas datalist head iframe math noscript object script select style svg template textarea title video audio".split())
 #: Silent elements in which markup isn't parsed.
 RAW_TAGS = frozenset("iframe noscript script style textarea title".split())
+#: What a head element can hold; anything else ends it, as its closing tag can be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 BOILERPLATE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -138,9 +140,17 @@ def blocks_of(page: str) -> Iterator[Block]:
             pieces.clear()
             linked.clear()
 
+    def end_head() -> None:
+        nonlocal top
+        while any(element.tag == "head" for element in stack):
+            stack.pop()
+        top = stack[-1] if stack else _Element("", False, False, 0)
+
     while True:
         markup = _MARKUP.search(page, at)
         text = page[at : markup.start() if markup else len(page)]
+        if top.tag == "head" and text and not text.isspace():
+            end_head()
         if text and not top.silent:
             pieces.append(text)
             if links:
@@ -153,6 +163,8 @@ def blocks_of(page: str) -> Iterator[Block]:
         if not markup[2]:
             continue
         closing, tag = markup[1], markup[2].lower()
+        if top.silent and not closing and (tag == "body" or (top.tag == "head" and tag not in HEAD_TAGS)):
+            end_head()
         if tag == "a":
             links = 0 if closing else 1
         elif tag == "br":

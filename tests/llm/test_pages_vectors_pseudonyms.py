@@ -44,6 +44,12 @@ def test_wrapper_around_the_page_keeps_its_text(wrapper, inner):
     assert main_text.main_text(f"<body><{wrapper}>{body}</{wrapper.split()[0]}></body>") == f"{LONG_TEXT}\n{LONG_TEXT}"
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<p>", "<b>So</b> ", ""])
+def test_head_without_closing_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>Title</title><style>p{{}}</style>\n{start}{LONG_TEXT}<p>{LONG_TEXT}"
+    assert main_text.main_text(page) == f"{'So ' if 'So' in start else ''}{LONG_TEXT}\n{LONG_TEXT}"
+
+
 def test_comments_stay_out_however_long():
     comments = f"<section id=comments>{f'<article><p>{LONG_TEXT}</p></article>' * 9}</section>"
     assert main_text.main_text(f"<div><p>{LONG_TEXT}</p><p>{LONG_TEXT}</p></div>{comments}") == f"{LONG_TEXT}\n{LONG_TEXT}"
