@@ -16,6 +16,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +41,9 @@ SHORT, LONG = 70, 200
 #: Least part of a block's words that are stop words in running text, and most part of its
 #: characters in links; from LINKS_ONLY on, a block is nothing but links.
 STOP_DENSITY, LINK_DENSITY, LINKS_ONLY = 0.3, 0.2, 0.9
+#: Least part of a page's words that are stop words, all its longer blocks taken together by length. Below it the page
+#: is in another language, or is a table or code, and stop words tell nothing.
+PAGE_DENSITY = 0.2
 
 BLOCK_TAGS = frozenset(
     """
@@ -76,6 +80,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/"'<>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORDS = re.compile(r"[^\W\d_]+")
+#: Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+_WIDE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
+_SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964][\"'\u201d\u2019\u00bb\u300d)]*\Z")
 
 GOOD, BAD, OPEN = "good", "bad", "open"
 
@@ -89,6 +96,16 @@ class Block:
     #: Elements around it whose name or form hints at boilerplate, outermost first: a number and the region each lies in.
     marks: tuple[tuple[int, int], ...] = ()
 
+    @cached_property
+    def size(self) -> int:
+        """Its length in characters, or in about as many letters."""
+        return len(self.text) + (0 if self.text.isascii() else 2 * len(_WIDE.findall(self.text)))
+
+    @cached_property
+    def stop_density(self) -> float:
+        words = _WORDS.findall(self.text.lower())
+        return sum(word in STOP_WORDS for word in words) / max(1, len(words))
+
 
 @dataclass
 class _Element:
@@ -206,24 +223,31 @@ def blocks_of(page: str) -> Iterator[Block]:
     yield from finish()
 
 
-def judge(block: Block) -> str:
+def has_stop_words(blocks: list[Block]) -> bool:
+    """Whether the page as a whole is in a language whose stop words are known; marked blocks count if there are no others."""
+    longer = [block for block in blocks if not block.boilerplate and block.size >= SHORT and block.linked <= LINK_DENSITY * len(block.text)]
+    longer = [block for block in longer if not block.marks] or longer
+    return sum(block.stop_density * block.size for block in longer) >= PAGE_DENSITY * sum(block.size for block in longer) > 0
+
+
+def judge(block: Block, stop_words: bool = True) -> str:
     """First pass: the label of a block by itself.
 
-    Inside an article or main element only blocks that are all links are bad.
+    Inside an article or main element only blocks that are all links are bad. Without ``stop_words``
+    long blocks are good, and shorter ones if they end as a sentence does.
     """
-    length = len(block.text)
-    if block.boilerplate or block.linked > (LINKS_ONLY if block.region else LINK_DENSITY) * length:
+    if block.boilerplate or block.linked > (LINKS_ONLY if block.region else LINK_DENSITY) * len(block.text):
         return BAD
-    if length < SHORT:
+    if block.size < SHORT:
         return OPEN
-    words = _WORDS.findall(block.text.lower())
-    density = sum(word in STOP_WORDS for word in words) / max(1, len(words))
-    if density >= STOP_DENSITY or (block.region and length >= LONG):
+    if block.stop_density >= STOP_DENSITY or (block.size >= LONG and (block.region or not stop_words)):
+        return GOOD
+    if not stop_words and _SENTENCE_END.search(block.text):
         return GOOD
-    return OPEN if block.region or density >= STOP_DENSITY / 2 else BAD
+    return OPEN if block.region or not stop_words or block.size >= LONG or block.stop_density >= STOP_DENSITY / 2 else BAD
 
 
-def drop_wrapper_marks(blocks: list[Block]) -> None:
+def drop_wrapper_marks(blocks: list[Block], stop_words: bool) -> None:
     """Decides which hints at boilerplate hold, and marks the blocks inside those elements as boilerplate.
 
     While the rest of the page has hardly any running text, the outermost marked element with the most of
@@ -231,15 +255,15 @@ def drop_wrapper_marks(blocks: list[Block]) -> None:
     """
     marked = [block for block in blocks if block.marks and not block.boilerplate]
     if marked:
-        free = sum(len(block.text) for block in blocks if not block.marks and judge(block) == GOOD)
-        half = sum(len(block.text) for block in blocks) / 2
-        running = {id(block) for block in marked if judge(block) == GOOD} if free < LONG else set()
+        free = sum(block.size for block in blocks if not block.marks and judge(block, stop_words) == GOOD)
+        half = sum(block.size for block in blocks) / 2
+        running = {id(block) for block in marked if judge(block, stop_words) == GOOD} if free < LONG else set()
         while free < LONG:
             inside: dict[tuple[int, int], list[Block]] = {}
             for block in marked:
                 if block.marks and id(block) in running:
                     inside.setdefault(block.marks[0], []).append(block)
-            sizes = {mark: sum(len(block.text) for block in held) for mark, held in inside.items()}
+            sizes = {mark: sum(block.size for block in held) for mark, held in inside.items()}
             wrappers = [mark for mark, size in sizes.items() if size > free and (size >= max(half, LONG) or any(block.region != mark[1] for block in inside[mark]))]
             if not wrappers:
                 break
@@ -247,7 +271,7 @@ def drop_wrapper_marks(blocks: list[Block]) -> None:
             for block in marked:
                 if block.marks[:1] == (wrapper,):
                     block.marks = block.marks[1:]
-                    free += len(block.text) if not block.marks and id(block) in running else 0
+                    free += block.size if not block.marks and id(block) in running else 0
     for block in marked:
         block.boilerplate = bool(block.marks)
 
@@ -284,8 +308,9 @@ def settle(blocks: list[Block], labels: list[str]) -> list[bool]:
 def main_text(page: str | None) -> str:
     """The page's main text, one line for each block; empty if there is none."""
     blocks = list(blocks_of(page or ""))
-    drop_wrapper_marks(blocks)
-    kept = settle(blocks, [judge(block) for block in blocks])
+    stop_words = has_stop_words(blocks)
+    drop_wrapper_marks(blocks, stop_words)
+    kept = settle(blocks, [judge(block, stop_words) for block in blocks])
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 

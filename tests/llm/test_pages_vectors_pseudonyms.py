@@ -50,6 +50,26 @@ def test_head_without_closing_tag(start):
     assert main_text.main_text(page) == f"{'So ' if 'So' in start else ''}{LONG_TEXT}\n{LONG_TEXT}"
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Река медленно текла мимо старого города, и люди каждый вечер выходили на берег смотреть на воду.",
+        "Rzeka płynęła powoli obok starego miasta, a ludzie każdego wieczoru wychodzili na brzeg i patrzyli na wodę.",
+        "河水缓缓流过古老的城市，人们每天傍晚都会走到岸边，看着水面上的灯光慢慢亮起来。",
+        "total = add(total, price[row] * amount[row]); " * 8,
+    ],
+)
+def test_text_without_known_stop_words(text):
+    page = f"<nav><a href=x>A</a></nav><div><a href=x>{text}</a></div><div>{f'<p>{text}</p>' * 3}</div><div class=cookies>{LONG_TEXT}</div>"
+    assert main_text.main_text(page) == "\n".join([text.strip()] * 3)
+
+
+def test_long_block_without_stop_words_follows_its_neighbours():
+    code = ("total = add(total, price[row] * amount[row]); " * 5).strip()
+    page = f"<p>{LONG_TEXT}</p><p>{LONG_TEXT}</p><pre>{code}</pre><p>{LONG_TEXT}</p><p>{LONG_TEXT}</p>"
+    assert main_text.main_text(page).split("\n") == [LONG_TEXT, LONG_TEXT, code, LONG_TEXT, LONG_TEXT]
+
+
 def test_comments_stay_out_however_long():
     comments = f"<section id=comments>{f'<article><p>{LONG_TEXT}</p></article>' * 9}</section>"
     assert main_text.main_text(f"<div><p>{LONG_TEXT}</p><p>{LONG_TEXT}</p></div>{comments}") == f"{LONG_TEXT}\n{LONG_TEXT}"
