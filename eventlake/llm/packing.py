@@ -169,9 +169,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, n_pieces: int) -> DataFrame:
-    """Adds sequence_id and offset to rows of doc_id, piece and length, about ``n_pieces`` of them.
+    """Adds sequence_id and offset to rows of doc_id, piece and length, at most ``n_pieces`` of them.
 
-    Pieces are dealt by hash into groups of about GROUP_PIECES, and each group is packed by itself,
+    Pieces are dealt by hash into groups of about GROUP_PIECES or fewer, and each group is packed by itself,
     so no task holds more than one group, and the result does not depend on how rows arrive.
     """
     groups = max(1, -(-n_pieces // GROUP_PIECES))
@@ -205,4 +205,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -
     pieces = token_pieces(docs, tokenizer_file, capacity).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     )
-    return pack_pieces(pieces, capacity, docs.count())
+    # No token is shorter than a byte, so there are no more pieces than one a document and one for each full sequence of bytes.
+    count, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    return pack_pieces(pieces, capacity, count + (size or 0) // capacity)

@@ -86,6 +86,13 @@ def test_packing_is_whole_and_gapless(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_pieces_of_few_long_texts_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 200)
+    rows = packing.pack_documents(documents(spark, [(i, prose(i, 30_000)) for i in range(3)]), _tokenizer_file("word_bpe_49k.json"), 64).collect()
+    groups = Counter(r["sequence_id"] >> 32 for r in rows)
+    assert len(rows) > 1000 and max(groups.values()) <= 200
+
+
 def test_two_pieces_replace_the_smallest():
     # Greedy gives 6 + 2 and leaves 2 free; 3 + 1 instead of 2 fill the sequence.
     lengths = [6, 2, 3, 1]
