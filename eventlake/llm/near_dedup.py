@@ -9,6 +9,7 @@ their whole sets of shingles decide whether they are linked.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +23,14 @@ from eventlake.operators.graph import connected_components
 
 #: Words of a shingle.
 SHINGLE = 5
-#: Band keys in each of the two collections, and minhashes in a band.
-KEYS, BAND = 8, 3
+#: Minhashes in a band.
+BAND = 3
 #: Least part of equal minhashes for which a set is grouped with the first or last one in its table.
 #: Far below the similarity of links: groups only decide which sets are compared.
 GROUPING = 0.4
 #: Shingles that one task compares at once; larger groups are compared in blocks.
 BLOCK_SHINGLES = 1_500_000
 
-_MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, 2 * KEYS * BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,31 +66,53 @@ def shingles(text: str, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique(total)
 
 
-def minhashes(found: np.ndarray) -> np.ndarray:
-    """The least value of a set of shingles under each multiplier, in steps that bound memory."""
-    least = np.full(len(_MULTIPLIERS), 2**32 - 1, dtype=np.uint64)
+def keys_for(percent: int) -> int:
+    """Band keys in each of the two collections, for links from ``percent`` on.
+
+    Two sets that share just that much and nothing with others meet in no table with a chance of 0.1 % at
+    85 %, where 8 keys are enough, and of 0.05 % or less below.
+    """
+    return 8 if percent >= 85 else math.ceil(math.log(0.00025) / math.log(1 - (max(percent, 1) / 100) ** BAND))
+
+
+def multipliers(keys: int) -> np.ndarray:
+    return np.random.default_rng(11).integers(1, 2**63, 2 * keys * BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def minhashes(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The least value of a set of shingles under each factor, in steps that bound memory."""
+    least = np.full(len(factors), 2**32 - 1, dtype=np.uint64)
     for at in range(0, len(found), 2048):
-        least = np.minimum(least, ((found[at : at + 2048] * _MULTIPLIERS[:, None]) >> np.uint64(32)).min(axis=1))
+        least = np.minimum(least, ((found[at : at + 2048] * factors[:, None]) >> np.uint64(32)).min(axis=1))
     return least
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def band_keys(least: list[np.ndarray]) -> np.ndarray:
+    """The band keys of each row of minhashes, those of the first collection before those of the second."""
+    bands = np.array(least).reshape(len(least), -1, BAND)
+    keys = np.zeros(bands.shape[:2], dtype=np.uint64)
+    for k in range(BAND):
+        keys = _mixed(keys + bands[:, :, k])
+    return keys
+
+
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """Per document: doc_id, n_shingles, same (a digest of the set), first and second (band keys), minhashes."""
 
+    n = keys_for(percent)
+    factors = multipliers(n)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            sizes, digests, keys, least = [], [], [], []
+            sizes, digests, least = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), hashes)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                least.append(minhashes(found))
-            bands = np.array(least).reshape(len(least), 2 * KEYS, BAND)
-            keys = np.zeros(bands.shape[:2], dtype=np.uint64)
-            for k in range(BAND):
-                keys = _mixed(keys + bands[:, :, k])
-            first, second = (pa.array(list(half.view(np.int64)), pa.list_(pa.int64())) for half in (keys[:, :KEYS].copy(), keys[:, KEYS:].copy()))
+                least.append(minhashes(found, factors))
+            keys = band_keys(least)
+            first, second = (pa.array(list(half.view(np.int64)), pa.list_(pa.int64())) for half in (keys[:, :n].copy(), keys[:, n:].copy()))
             lows = [(row & np.uint64(0xFFFF)).astype(np.uint16).tobytes() for row in least]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), first, second, pa.array(lows, pa.binary())],
@@ -176,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept, true for that one. A text without words, or a null one, is linked with nothing. Rows that
     repeat a doc_id are treated alike, an empty table gives no rows, and other columns are ignored.
     """
-    rows = stored(signatures(docs), "near-signatures")
+    rows = stored(signatures(docs, percent), "near-signatures")
     # Equal sets are one: only the smallest doc_id of each goes on.
     sets = rows.where("n_shingles > 0 and doc_id is not null")
     same = stored(sets.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "equal-sets")

@@ -181,6 +181,19 @@ def test_near_duplicates(spark, docs, empty, percent):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_pairs_at_the_threshold_meet_in_a_table():
+    rng = np.random.default_rng(5)
+    keys = near_dedup.keys_for(80)
+    factors = near_dedup.multipliers(keys)
+    missed = 0
+    for _ in range(5000):  # each two sets share 80 of 100 shingles
+        values = rng.integers(0, 2**63, 100, dtype=np.uint64)
+        one, two = near_dedup.band_keys([near_dedup.minhashes(part, factors) for part in (values[:90], values[10:])])
+        same = (one == two).reshape(2, keys).any(axis=1)
+        missed += not same.all()
+    assert missed <= 7
+
+
 def test_groups_in_blocks_give_the_same_components(spark, monkeypatch):
     rows = [(i, prose(5, 80) + f" end{i % 30}") for i in range(60)] + [(100, prose(6, 80))]
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
