@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, exact_dedup, lm_scoring, main_text, near_dedup, neighbours, packing, pseudonyms, sharding, toxicity
+from eventlake.llm import byte_bpe, exact_dedup, lm_scoring, main_text, near_dedup, neighbours, packing, piece_bpe, pseudonyms, sharding, toxicity
 from eventlake.llm.tables import table
 
 #: The session setting that holds the secret key of pseudonyms.
@@ -63,6 +63,11 @@ def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.encoding_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and what they decode to, as digests."""
+    return piece_bpe.encoding_digests(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes, identical texts together."""
     return sharding.shard_documents(table(spark, folder, "documents"), 8).select(
