@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, exact_dedup, lm_scoring, main_text, near_dedup, neighbours, packing, piece_bpe, pseudonyms, sharding, toxicity
+from eventlake.llm import (
+    byte_bpe,
+    exact_dedup,
+    lm_scoring,
+    main_text,
+    near_dedup,
+    neighbours,
+    packing,
+    piece_bpe,
+    pseudonyms,
+    ranked_search,
+    sharding,
+    toxicity,
+)
 from eventlake.llm.tables import table
 
 #: The session setting that holds the secret key of pseudonyms.
@@ -89,3 +102,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their personal data replaced by pseudonyms."""
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)
