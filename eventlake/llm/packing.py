@@ -9,22 +9,25 @@ length, and a bit set of the lengths at hand finds each best fit in a few machin
 from __future__ import annotations
 
 import functools
+import json
 import os
+import unicodedata
 from array import array
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 #: Pieces that one task packs together. A group leaves about one sequence partly filled.
 GROUP_PIECES = 20_000
 
-#: Words whose ids a Python worker keeps between batches.
-CACHED_WORDS = 1_500_000
+#: Words whose ids a task knows before it starts anew, about 200 bytes each. None outlive their task.
+KNOWN_WORDS = 400_000
 
 
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -87,42 +90,72 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._cache: dict[str, bytes] = {}
+        rules = json.loads(definition)
+        in_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        rules |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, in_bytes]}}
+        self._plain_words = Tokenizer.from_str(json.dumps(rules))
+        self._plain_words.encode_special_tokens = True
+        vocabulary, suffix = self._tokenizer.get_vocab(), rules["model"]["end_of_word_suffix"]
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        """Drops all words met so far."""
+        self._known = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
-        new = {word: _parts(word) for word in set().union(*split).difference(self._cache)}
-        self._learn([part for part in {part for parts in new.values() for part in parts} if part not in self._cache])
-        self._cache.update((word, self._cache[stem] + self._cache[end]) for word, (stem, end) in new.items())
-        return [b"".join(map(self._cache.__getitem__, text)) for text in split]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encodes words a hundred to a text, and cuts the ids where the next word starts."""
-        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
-        encodings = self._tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, encodings, strict=True):
+        if len(self._known) > KNOWN_WORDS:
+            self.forget()
+        known = self._known
+        new = {word: _parts(word) for word in set().union(*split).difference(known)}
+        self._learn({part for parts in new.values() for part in parts}.difference(known))
+        for word, (stem, end) in new.items():
+            known[word] = known[stem] + known[end]
+        return [b"".join(map(known.__getitem__, text)) for text in split]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encodes words many to a text, and cuts the ids where the next word starts."""
+        plain = [word for word in words if _is_plain(word)]
+        for group, encoding in self._encoded(self._plain_words, plain):
+            numbers = np.array(encoding.ids, dtype="<u4")
+            ids, at = numbers.tobytes(), 0
+            for word, cut in zip(group, (4 * np.flatnonzero(self._ends_word[numbers]) + 4).tolist(), strict=True):
+                self._known[word] = ids[at:cut]
+                at = cut
+        for group, encoding in self._encoded(self._tokenizer, list(words.difference(plain))):
             ids = array("I", encoding.ids).tobytes()
             starts = [start for start, _ in encoding.offsets]
             at = end = 0
             for word in group:
                 end += len(word) + 1
                 cut = bisect_left(starts, end, at)
-                self._cache[word] = ids[4 * at : 4 * cut]
+                self._known[word] = ids[4 * at : 4 * cut]
                 at = cut
 
+    @staticmethod
+    def _encoded(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[list[str], Encoding]]:
+        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
+        return zip(groups, tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False), strict=True)
+
 
 def _parts(word: str) -> tuple[str, str]:
     """A word without the punctuation after it, which is tokenised by itself, and that punctuation.
 
-    Many words then share one stem. Lower case is what the tokenizer makes of any text.
+    Many words then share one stem. The tokenizer puts texts into lower case and composes characters, which can leave
+    a mark at the end that is no letter and stays with the punctuation.
     """
     stem = word.rstrip(".,;:!?*&$%#|")
-    if not stem or not stem[-1].isalnum():
-        stem = word
-    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+    if stem.isascii():
+        return (stem.lower(), word[len(stem) :]) if stem and stem[-1].isalnum() else (word.lower(), "")
+    return (stem, word[len(stem) :]) if unicodedata.normalize("NFC", stem[-1]).lower()[-1].isalnum() else (word, "")
+
+
+def _is_plain(word: str) -> bool:
+    """Whether a word is letters only and stays as it is when a text is normalised."""
+    return word.isalpha() and (word.isascii() and word.islower() or word == word.lower() and unicodedata.is_normalized("NFC", word))
 
 
 @functools.lru_cache(maxsize=2)
@@ -163,6 +196,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                     ],
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
+        tokenizer.forget()
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -277,3 +277,18 @@ def test_toxicity_without_labels(docs, empty):
     assert toxicity.grade_documents(docs, labels).where("toxic").count() == 0
     assert toxicity.grade_documents(docs, labels.limit(0)).count() == len(TEXTS)
     assert toxicity.grade_documents(empty, labels).count() == 0
+
+
+def test_word_ids_equal_the_tokenizer_library():
+    # Made up for the test: characters whose lower case or composed form ends in a mark, and random ones.
+    path = _tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        tokenizer = packing.WordTokenizer(file.read())
+    rng = np.random.default_rng(9)
+    spans = np.array([(32, 127), (32, 34), (0x20, 0x500), (0x300, 0x400), (0x900, 0xA00), (0x1E00, 0x2C00), (0x4E00, 0xD000), (0xF900, 0x20000)])
+    texts = ["BELEDİYESİ. İ, aİ!", "क़. क़x", "ΟΔΟΣ. ΣΑΣ", "é. é́", "it's 't. don't ½. ².", "ǅ. ẞ. ŉ. ﬁ."]
+    texts += ["".join(map(chr, rng.integers(*spans[rng.integers(0, len(spans), 30)].T))) for _ in range(5000)]
+    for text, ids in zip(texts, tokenizer.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
