@@ -11,14 +11,12 @@ from __future__ import annotations
 import functools
 import json
 import os
-import unicodedata
-from array import array
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
@@ -26,8 +24,8 @@ from tokenizers import Encoding, Tokenizer
 #: Pieces that one task packs together. A group leaves about one sequence partly filled.
 GROUP_PIECES = 20_000
 
-#: Words whose ids a task knows before it starts anew, about 200 bytes each. None outlive their task.
-KNOWN_WORDS = 400_000
+#: Bytes of texts whose distinct words are encoded together.
+BATCH_BYTES = 24_000_000
 
 
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -81,81 +79,95 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
     return sequences
 
 
+def _gathered(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen parts of ``values``, one after another, and their ends. Part n lies between ends[n - 1] and ends[n]."""
+    starts = np.r_[0, ends[:-1]]
+    sizes = (ends - starts)[chosen]
+    new_ends = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(starts[chosen] - new_ends + sizes, sizes)], new_ends
+
+
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that drops white space.
 
-    Such a tokenizer never merges across a space, so each distinct word is encoded once.
+    Such a tokenizer never merges across a space, so each distinct word of some texts is encoded once. Nothing
+    is kept between calls.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         rules = json.loads(definition)
         in_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         rules |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, in_bytes]}}
-        self._plain_words = Tokenizer.from_str(json.dumps(rules))
-        self._plain_words.encode_special_tokens = True
+        self._letters_only = Tokenizer.from_str(json.dumps(rules))
+        for tokenizer in (self._tokenizer, self._letters_only):
+            tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary, suffix = self._tokenizer.get_vocab(), rules["model"]["end_of_word_suffix"]
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
-
-    def forget(self) -> None:
-        """Drops all words met so far."""
-        self._known = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > KNOWN_WORDS:
-            self.forget()
-        known = self._known
-        new = {word: _parts(word) for word in set().union(*split).difference(known)}
-        self._learn({part for parts in new.values() for part in parts}.difference(known))
-        for word, (stem, end) in new.items():
-            known[word] = known[stem] + known[end]
-        return [b"".join(map(known.__getitem__, text)) for text in split]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encodes words many to a text, and cuts the ids where the next word starts."""
-        plain = [word for word in words if _is_plain(word)]
-        for group, encoding in self._encoded(self._plain_words, plain):
-            numbers = np.array(encoding.ids, dtype="<u4")
-            ids, at = numbers.tobytes(), 0
-            for word, cut in zip(group, (4 * np.flatnonzero(self._ends_word[numbers]) + 4).tolist(), strict=True):
-                self._known[word] = ids[at:cut]
-                at = cut
-        for group, encoding in self._encoded(self._tokenizer, list(words.difference(plain))):
-            ids = array("I", encoding.ids).tobytes()
-            starts = [start for start, _ in encoding.offsets]
-            at = end = 0
-            for word in group:
-                end += len(word) + 1
-                cut = bisect_left(starts, end, at)
-                self._known[word] = ids[4 * at : 4 * cut]
-                at = cut
-
-    @staticmethod
-    def _encoded(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[list[str], Encoding]]:
-        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
-        return zip(groups, tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False), strict=True)
-
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word without the punctuation after it, which is tokenised by itself, and that punctuation.
-
-    Many words then share one stem. The tokenizer puts texts into lower case and composes characters, which can leave
-    a mark at the end that is no letter and stays with the punctuation.
-    """
-    stem = word.rstrip(".,;:!?*&$%#|")
-    if stem.isascii():
-        return (stem.lower(), word[len(stem) :]) if stem and stem[-1].isalnum() else (word.lower(), "")
-    return (stem, word[len(stem) :]) if unicodedata.normalize("NFC", stem[-1]).lower()[-1].isalnum() else (word, "")
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``end_id`` after it, and the end of each text among them."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids, ends = self._of_words(words.dictionary)
+        last_words = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
+        chosen = np.insert(words.indices.to_numpy(), last_words, len(ends))
+        found, word_ends = _gathered(np.r_[ids, np.uint32(end_id)], np.r_[ends, len(ids) + 1], chosen)
+        return found, word_ends[last_words + np.arange(len(texts))]
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and ends of distinct words, from those of their stems and of the punctuation after them.
+
+        Punctuation after a letter or digit is tokenised by itself, so that many words share a stem.
+        """
+        stems = pc.utf8_rtrim(words, characters=".,;:!?*&$%#|")
+        last = pc.utf8_slice_codeunits(stems, -1)
+        # Composing characters and lower case, which come first, can leave a mark after a letter.
+        whole = pc.invert(pc.and_(pc.utf8_is_alnum(pc.utf8_normalize(last, "NFC")), pc.not_equal(last, "İ")))
+        stems = pc.if_else(whole, words, stems)
+        after = self._rests(words, stems)
+        stems = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
+        parts = pa.concat_arrays([stems, after]).dictionary_encode()
+        ids, ends = self._of_parts(parts.dictionary)
+        pairs = parts.indices.to_numpy().reshape(2, -1).T
+        found, part_ends = _gathered(ids, ends, pairs.ravel())
+        return found, part_ends[1::2]
 
+    @staticmethod
+    def _rests(words: pa.Array, stems: pa.Array) -> pa.Array:
+        """What follows the stem in each word."""
+        data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)
+        offsets = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+        ends = np.ravel(np.column_stack([offsets[:-1] + pc.binary_length(stems).to_numpy(), offsets[1:]]))
+        found, new_ends = _gathered(data, ends, np.arange(1, len(ends), 2))
+        return pa.StringArray.from_buffers(len(words), pa.py_buffer(np.r_[0, new_ends].astype(np.int32)), pa.py_buffer(found))
+
+    def _of_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and ends of distinct stems and punctuation, encoded many to a text."""
+        same = pc.and_(pc.equal(pc.utf8_normalize(parts, "NFC"), parts), pc.equal(pc.utf8_lower(parts), parts))
+        plain = pc.and_(pc.utf8_is_alpha(parts), same)
+        letters, others = parts.filter(plain), parts.filter(pc.invert(plain))
+        found, sizes = [np.zeros(0, np.uint32)], []
+        for encoding in self._encoded(self._letters_only, letters)[1]:  # one end of a word in each
+            ids = np.array(encoding.ids, dtype=np.uint32)
+            found.append(ids)
+            sizes.append(np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))
+        for group, encoding in zip(*self._encoded(self._tokenizer, others), strict=True):
+            found.append(np.array(encoding.ids, dtype=np.uint32))
+            ends = np.cumsum([len(part) + 1 for part in group.split(" ")])  # no part holds a space
+            sizes.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], ends), prepend=0))
+        ends = np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))
+        place = np.empty(len(parts), dtype=np.int64)
+        known = plain.to_numpy(zero_copy_only=False)
+        place[known], place[~known] = np.arange(len(letters)), np.arange(len(letters), len(parts))
+        return _gathered(np.concatenate(found), ends, place)
 
-def _is_plain(word: str) -> bool:
-    """Whether a word is letters only and stays as it is when a text is normalised."""
-    return word.isalpha() and (word.isascii() and word.islower() or word == word.lower() and unicodedata.is_normalized("NFC", word))
+    @staticmethod
+    def _encoded(tokenizer: Tokenizer, parts: pa.Array) -> tuple[list[str], list[Encoding]]:
+        cuts = np.r_[np.arange(0, len(parts), 100), len(parts)].astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, parts), " ").to_pylist()
+        return texts, tokenizer.encode_batch(texts, add_special_tokens=False)
 
 
 @functools.lru_cache(maxsize=2)
@@ -172,31 +184,33 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    end = int(end_id).to_bytes(4, "little")
-    width = 4 * capacity
+
+    def pieces(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        ids, ends = _tokenizer(definition).encode(texts, end_id)
+        sizes = np.diff(ends, prepend=0)
+        counts = -(-sizes // capacity)
+        owner = np.repeat(np.arange(len(sizes)), counts)
+        piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        length = np.minimum(capacity, sizes[owner] - piece * capacity)
+        cuts = pa.py_buffer((4 * np.r_[0, np.cumsum(length)]).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [
+                doc_ids.take(pa.array(owner)),
+                pa.array(piece.astype(np.int32)),
+                pa.array(piece * capacity),
+                pa.array(length),
+                pa.Array.from_buffers(pa.binary(), len(owner), [None, cuts, pa.py_buffer(ids.astype("<u4"))]),
+            ],
+            names=["doc_id", "piece", "start", "length", "ids"],
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            doc_ids = batch.column(0).to_pylist()
-            for at in range(0, len(texts), 500):
-                rows = []
-                for doc_id, ids in zip(doc_ids[at : at + 500], tokenizer.encode(texts[at : at + 500]), strict=True):
-                    ids += end
-                    rows += [(doc_id, k, k * capacity, ids[k * width : (k + 1) * width]) for k in range(-(-len(ids) // width))]
-                owner, piece, start, ids = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(owner, pa.int64()),
-                        pa.array(piece, pa.int32()),
-                        pa.array(start, pa.int64()),
-                        pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        pa.array(ids, pa.binary()),
-                    ],
-                    names=["doc_id", "piece", "start", "length", "ids"],
-                )
-        tokenizer.forget()
+            ends, at = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()), 0
+            while at < len(batch):  # texts of BATCH_BYTES together, or one longer one
+                end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES, side="right")))
+                yield pieces(batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at))
+                at = end
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from odd_rows import TEXTS, documents, prose
@@ -290,5 +291,6 @@ def test_word_ids_equal_the_tokenizer_library():
     spans = np.array([(32, 127), (32, 34), (0x20, 0x500), (0x300, 0x400), (0x900, 0xA00), (0x1E00, 0x2C00), (0x4E00, 0xD000), (0xF900, 0x20000)])
     texts = ["BELEDİYESİ. İ, aİ!", "क़. क़x", "ΟΔΟΣ. ΣΑΣ", "é. é́", "it's 't. don't ½. ².", "ǅ. ẞ. ŉ. ﬁ."]
     texts += ["".join(map(chr, rng.integers(*spans[rng.integers(0, len(spans), 30)].T))) for _ in range(5000)]
-    for text, ids in zip(texts, tokenizer.encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    ids, ends = tokenizer.encode(pa.array(texts), 7)
+    for text, found in zip(texts, np.split(ids, ends[:-1]), strict=True):
+        assert found.tolist() == [*library.encode(text, add_special_tokens=False).ids, 7], ascii(text)
