@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,19 +66,34 @@ BOILERPLATE_ROLES = frozenset("alert alertdialog banner complementary contentinf
 #: Words in class names and ids of elements that hold no main text.
 BOILERPLATE_NAMES = frozenset(
     """
-    ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer gdpr login menu modal nav navbar navigation newsletter notice notification pagination popup promo
-    promotion recommended related replies reply share sharing sidebar signup skip social sponsor sponsored subscribe
-    teaser toolbar widget
+    ads adsense advert advertisement adverts breadcrumb breadcrumbs cookie cookies disqus footer gdpr login nav navbar
+    newsletter pagination popup sidebar signup sponsored toolbar widget
+    """.split()
+)
+#: Words that say so only by themselves or beside words for parts of a page: share-buttons, but not market-share.
+AMBIGUOUS_NAMES = frozenset(
+    """
+    ad banner comment comments consent menu modal navigation notice notification promo promotion recommended related
+    replies reply share sharing skip social sponsor subscribe teaser
+    """.split()
+)
+PART_NAMES = frozenset(
+    """
+    area article articles bar block body bottom box btn button buttons column container content form group header icons inner
+    item items left link links list main media module new news outer page panel placeholder post posts reader right row section side
+    site slot stories thread top unit user wrap wrapper
     """.split()
 )
 #: Names that start with these tell what an element has or lacks, as in has-sidebar, not what it is.
 DESCRIBING_WORDS = frozenset("has no with without".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 
+#: Comments and tags. What is still open at the end of the page reaches to there, so no character is looked at again.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)> | <[!?/][^>]*+>""", re.S | re.X
+    r"""<!--.*?(?:-->|\Z) | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z) | <[!?/][^>]*+(?:>|\Z)""", re.S | re.X
 )
+#: Marked elements around a block that are told apart; those further inside count as part of the last one.
+MARKS = 30
 _ATTRIBUTE = re.compile(r"""([^\s=/"'<>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -129,7 +146,8 @@ def _boilerplate(tag: str, attributes: str, in_content: bool) -> tuple[bool, boo
             for part in value.split():
                 words = [word.lower() for word in _NAME_WORDS.findall(part)]
                 if words and words[0] not in DESCRIBING_WORDS:
-                    hinted = hinted or not BOILERPLATE_NAMES.isdisjoint(words) or ("header" in words and not in_content)
+                    alone = not AMBIGUOUS_NAMES.isdisjoint(words) and (AMBIGUOUS_NAMES | PART_NAMES).issuperset(words)
+                    hinted = hinted or alone or not BOILERPLATE_NAMES.isdisjoint(words) or ("header" in words and not in_content)
         elif name == "role" and value.lower() in BOILERPLATE_ROLES:
             return True, False
         elif name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
@@ -140,6 +158,7 @@ def _boilerplate(tag: str, attributes: str, in_content: bool) -> tuple[bool, boo
 def blocks_of(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, white space collapsed and character references decoded."""
     stack: list[_Element] = []
+    opened: Counter[str] = Counter()  # tags on the stack
     top = _Element("", False, False, 0)
     pieces: list[str] = []
     linked: list[str] = []
@@ -159,8 +178,8 @@ def blocks_of(page: str) -> Iterator[Block]:
 
     def end_head() -> None:
         nonlocal top
-        while any(element.tag == "head" for element in stack):
-            stack.pop()
+        while opened["head"]:
+            opened[stack.pop().tag] -= 1
         top = stack[-1] if stack else _Element("", False, False, 0)
 
     while True:
@@ -195,17 +214,18 @@ def blocks_of(page: str) -> Iterator[Block]:
         if tag in VOID_TAGS or tag == "p" or not (tag in BLOCK_TAGS or tag in SILENT_TAGS or markup[3].strip() or closing):
             continue  # holds nothing, ends anywhere, or doesn't matter
         if closing:
-            if any(element.tag == tag for element in stack):
+            if opened[tag]:
                 yield from finish() if tag in BLOCK_TAGS else ()
-                while stack.pop().tag != tag:
-                    pass
+                left = opened[tag] - 1
+                while opened[tag] > left:
+                    opened[stack.pop().tag] -= 1
                 top = stack[-1] if stack else _Element("", False, False, 0)
         elif not markup[3].endswith("/"):
             boilerplate, hinted = (True, False) if top.boilerplate else _boilerplate(tag, markup[3], top.region > 0)
             marks = top.marks
             if hinted:
                 hints += 1
-                marks = (*marks, (hints, top.region))
+                marks = (*marks, (hints, top.region)) if len(marks) < MARKS else marks
             elif tag == "main":
                 marks = ()
             if hinted or boilerplate != top.boilerplate:
@@ -217,6 +237,7 @@ def blocks_of(page: str) -> Iterator[Block]:
             if tag in BLOCK_TAGS or tag in SILENT_TAGS or hinted or boilerplate != top.boilerplate:
                 top = _Element(tag, boilerplate, top.silent or tag in SILENT_TAGS, region, marks)
                 stack.append(top)
+                opened[tag] += 1
             if tag in RAW_TAGS:  # up to the closing tag everything is raw text
                 end = re.compile(rf"</{tag}\b", re.I).search(page, at)
                 at = end.start() if end else len(page)
@@ -233,12 +254,12 @@ def has_stop_words(blocks: list[Block]) -> bool:
 def judge(block: Block, stop_words: bool = True) -> str:
     """First pass: the label of a block by itself.
 
-    Inside an article or main element only blocks that are all links are bad. Without ``stop_words``
-    long blocks are good, and shorter ones if they end as a sentence does.
+    Inside an article or main element no unmarked block is bad, and blocks of links alone, such as a linked headline, stay open.
+    Without ``stop_words`` long blocks are good, and shorter ones if they end as a sentence does.
     """
-    if block.boilerplate or block.linked > (LINKS_ONLY if block.region else LINK_DENSITY) * len(block.text):
+    if block.boilerplate or (not block.region and block.linked > LINK_DENSITY * len(block.text)):
         return BAD
-    if block.size < SHORT:
+    if block.size < SHORT or block.linked > LINKS_ONLY * len(block.text):
         return OPEN
     if block.stop_density >= STOP_DENSITY or (block.size >= LONG and (block.region or not stop_words)):
         return GOOD
@@ -305,12 +326,29 @@ def settle(blocks: list[Block], labels: list[str]) -> list[bool]:
     return kept
 
 
+def join_short(blocks: list[Block], labels: list[str], stop_words: bool) -> list[str]:
+    """Labels of a page on which no block is good by itself: open neighbours are judged together.
+
+    They are good if together they read like text, or if each of them ends as a sentence does.
+    """
+    joined = []
+    for label, run in groupby(zip(blocks, labels, strict=True), key=lambda pair: pair[1]):
+        held = [block for block, _ in run]
+        if label == OPEN:
+            whole = Block(" ".join(block.text for block in held), sum(block.linked for block in held), held[0].region, False)
+            if judge(whole, stop_words) == GOOD or all(_SENTENCE_END.search(block.text) for block in held):
+                label = GOOD
+        joined += [label] * len(held)
+    return joined
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, one line for each block; empty if there is none."""
     blocks = list(blocks_of(page or ""))
     stop_words = has_stop_words(blocks)
     drop_wrapper_marks(blocks, stop_words)
-    kept = settle(blocks, [judge(block, stop_words) for block in blocks])
+    labels = [judge(block, stop_words) for block in blocks]
+    kept = settle(blocks, labels if GOOD in labels else join_short(blocks, labels, stop_words))
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import time
 
 import numpy as np
 import pytest
@@ -75,6 +76,34 @@ def test_comments_stay_out_however_long():
     assert main_text.main_text(f"<div><p>{LONG_TEXT}</p><p>{LONG_TEXT}</p></div>{comments}") == f"{LONG_TEXT}\n{LONG_TEXT}"
 
 
+def test_links_inside_an_article_stay():
+    items = "<li><a href=a>First part</a></li><li><a href=b>Second part</a></li>"
+    page = f"<nav><a href=/>Home</a></nav><article><h1><a href=x>The headline</a></h1><p>{LONG_TEXT}</p><ul>{items}</ul><p><a href=y>{LONG_TEXT}</a></p></article><div><a href=z>More</a></div>"
+    assert main_text.main_text(page).split("\n") == ["The headline", LONG_TEXT, "First part", "Second part", LONG_TEXT]
+
+
+@pytest.mark.parametrize(
+    ("name", "stays"),
+    [("market-share", True), ("related-work", True), ("reply-rates", True), ("share", False), ("share-buttons", False), ("related-posts", False), ("comment-list", False), ("google-ads", False)],
+)
+def test_names_of_elements(name, stays):
+    page = f"<div><p>{LONG_TEXT}</p><section class='{name}'><p>{LONG_TEXT}</p></section><p>{LONG_TEXT}</p></div>"
+    assert main_text.main_text(page).count(LONG_TEXT) == 2 + stays
+
+
+def test_page_of_short_paragraphs():
+    page = "<nav><a href=/>Home</a></nav><div>{}</div><footer>2024</footer>"
+    assert main_text.main_text(page.format("<p>It rained.</p><p>We stayed in.</p>")) == "It rained.\nWe stayed in."
+    assert main_text.main_text(page.format("<p>Home page</p>")) == ""
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', '<a b="', "</ ", "<!", "<div class=ad>x", "<b class=ad>x</i>", "<div></p></section>"])
+def test_malformed_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8  # far less, but for a busy machine; with rescans it was over an hour
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p"), (5, "u", "<div " * 3000), (6, "u", "<!-- open"), (1, "u", PAGE)]
     pages = spark.createDataFrame([(*row, 0) for row in rows], "page_id bigint, url string, html string, text int")
@@ -136,6 +165,24 @@ def test_what_is_not_valid_stays(spark):
     assert _pseudonyms(spark, texts) == texts
 
 
+def test_dates_of_one_shape_have_different_pseudonyms(spark):
+    start = datetime.date(1990, 1, 1)
+    days = [start + datetime.timedelta(n) for n in range(3000)]
+    for forms in (["%d/%m/%Y", "%m/%d/%Y"], ["%Y-%m-%d"], ["%d.%m.%Y"]):
+        values = sorted({day.strftime(form) for day in days for form in forms})
+        others = _pseudonyms(spark, values)
+        assert len(set(others)) == len(values)
+        for other in others:
+            assert any(_is_date(other, form) for form in forms), other
+
+
+def _is_date(text: str, form: str) -> bool:
+    try:
+        return datetime.datetime.strptime(text, form).strftime(form) == text
+    except ValueError:
+        return False
+
+
 def test_numbers_and_texts_are_permuted(spark):
     days = spark.range(189 * 773).select(pseudonyms.permuted_number(F.col("id"), (189, 773), "k").alias("x"))
     assert days.agg(F.countDistinct("x"), F.min("x"), F.max("x")).first() == (189 * 773, 0, 189 * 773 - 1)
