@@ -23,6 +23,8 @@ ANY = rf"{EMAIL}|(?=[\d(+])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})"
 
 #: Days in the 400 years after which the calendar repeats, as a product for the two Feistel halves.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
+#: Their months, and those of their days that come after the 12th of a month, as such a product.
+_MONTHS, _LATE_DAYS = 4800, (9, 9833)
 
 
 def _noise(key: str, turn: Column, other: Column) -> Column:
@@ -134,10 +136,46 @@ def address_pseudonym(match: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda part: part < 256), _with(permuted_number(value, (65536, 65536), key + "address"), written)).otherwise(match)
 
 
+def _late_days_before(month: Column) -> Column:
+    """How many days from the 13th of their month on lie before a month, counted from the first one."""
+    return F.datediff(F.add_months(F.lit(_FIRST_DAY).cast("date"), month), F.lit(_FIRST_DAY).cast("date")) - 12 * month
+
+
+def permuted_late_day(day: Column, key: str) -> Column:
+    """A permutation of the dates from the 13th to the end of their months."""
+    month = (F.year(day) - F.year(F.lit(_FIRST_DAY).cast("date"))) * 12 + F.month(day) - 1
+
+    def date_of(number: Column) -> Column:
+        near = F.floor(number * _MONTHS / (_LATE_DAYS[0] * _LATE_DAYS[1])).cast("int")
+        months = F.filter(F.array(near - 1, near, near + 1), lambda m: (m >= 0) & (_late_days_before(m) <= number))
+        return _with(F.array_max(months), lambda m: F.date_add(F.add_months(F.lit(_FIRST_DAY).cast("date"), m), (number - _late_days_before(m) + 12).cast("int")))
+
+    return _with(permuted_number(_late_days_before(month) + F.dayofmonth(day) - 13, _LATE_DAYS, key), date_of)
+
+
+def _slashed_date_pseudonym(match: Column, key: str) -> Column:
+    """Another date like 12/31/1999 or 31/12/1999, which are one set of texts.
+
+    If both numbers can be the month, they stay so in the pseudonym; else the one that is the day stays the day.
+    """
+    one, two, year = (F.substr(match, F.lit(at), F.lit(size)).cast("int") for at, size in ((1, 2), (4, 2), (7, 4)))
+    first_year = int(_FIRST_DAY[:4])
+
+    def written(number: Column) -> Column:
+        return F.format_string("%02d/%02d/%04d", F.floor(number / 12) % 12 + 1, number % 12 + 1, F.floor(number / 144) + first_year)
+
+    both = ((year - first_year) * 144 + (one - 1) * 12 + two - 1).cast("bigint")
+    out = F.when(one.between(1, 12) & two.between(1, 12), _with(permuted_number(both, (240, 240), key + "date"), written))
+    for form, day in (("MM/dd/yyyy", two), ("dd/MM/yyyy", one)):
+        date = F.try_to_date(match, form)
+        out = out.when((day > 12) & date.isNotNull(), F.date_format(permuted_late_day(date, key + "date"), form))
+    return F.when(year.between(first_year, first_year + 399), out)
+
+
 def date_pseudonym(match: Column, key: str) -> Column:
     """Another date from 1800 to 2199 in the same form, or the match itself if it is no such date."""
-    out = match
-    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy/MM/dd", "yyyy-MM-dd"):
+    out = F.when(match.rlike(r"^\d\d/\d\d/\d{4}$"), F.coalesce(_slashed_date_pseudonym(match, key), match)).otherwise(match)
+    for form in ("dd.MM.yyyy", "yyyy/MM/dd", "yyyy-MM-dd"):
         shape = "^" + "".join(r"\d" if char.isalpha() else f"[{char}]" for char in form) + "$"
         day = F.when(match.rlike(shape), F.datediff(F.try_to_date(match, form), F.lit(_FIRST_DAY).cast("date")))
         moved = permuted_number(day, _DAYS, key + "date").cast("int")

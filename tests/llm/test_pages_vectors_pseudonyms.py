@@ -176,6 +176,12 @@ def test_dates_of_one_shape_have_different_pseudonyms(spark):
             assert any(_is_date(other, form) for form in forms), other
 
 
+def test_late_days_are_permuted(spark):
+    days = spark.sql("select explode(sequence(date'1800-01-01', date'2199-12-31')) day").where("day(day) > 12")
+    moved = days.select("day", pseudonyms.permuted_late_day(F.col("day"), "k").alias("x"))
+    assert moved.join(days.select(F.col("day").alias("x")), "x").select("x").distinct().count() == days.count() == 9 * 9833
+
+
 def _is_date(text: str, form: str) -> bool:
     try:
         return datetime.datetime.strptime(text, form).strftime(form) == text
