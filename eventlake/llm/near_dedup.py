@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.tables import small, stored, text_or_empty
+from eventlake.llm.tables import small, stored, text_or_empty, tidy
 from eventlake.operators.graph import connected_components
 
 #: Words of a shingle.
@@ -39,7 +39,7 @@ class _WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 500_000:
+        if len(self) < 100_000:
             self[word] = value
         return value
 
@@ -120,7 +120,7 @@ def signatures(docs: DataFrame, percent: int) -> DataFrame:
             )
 
     schema = "doc_id bigint, n_shingles bigint, same binary, first array<bigint>, second array<bigint>, minhashes binary"
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(tidy(run), schema)
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:

@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
+from eventlake.llm.tables import tidy
+
 #: Pieces that one task packs together. A group leaves about one sequence partly filled.
 GROUP_PIECES = 20_000
 
 #: Bytes of texts whose distinct words are encoded together.
-BATCH_BYTES = 24_000_000
+BATCH_BYTES = 12_000_000
 
 
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -213,7 +215,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 at = end
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return rows.mapInArrow(tidy(run), "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, n_pieces: int) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from eventlake.llm.tables import tidy
+
 #: The character that stands for a space in pieces.
 SPACE = "▁"
 #: Words, and pairs of pieces, that one task remembers at most before it starts anew.
@@ -218,7 +220,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         codec.forget()
 
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.length(text).alias("size")).mapInArrow(run, "doc_id bigint, ids binary, decoded string")
+    return docs.select("doc_id", text.alias("text"), F.length(text).alias("size")).mapInArrow(tidy(run), "doc_id bigint, ids binary, decoded string")
 
 
 def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.tables import tidy
+
 #: Most labelled rows that a model is fitted on: those with the smallest hash of doc_id.
 TRAINING_ROWS = 5_000
 
@@ -166,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, cut: float = 0.2) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            if len(known) > 500_000:
+            if len(known) > 200_000:
                 known.clear()
             texts = (text.as_py() or "" for text in batch.column(1))
             chances = model.reached(np.array([model.scores([text], known)[0] for text in texts]))
@@ -176,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, cut: float = 0.2) -> Da
                 names=["doc_id", "severity", "grade", "toxic"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, severity double, grade int, toxic boolean")
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), "doc_id bigint, severity double, grade int, toxic boolean")
 
 
 def grade_documents(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
