@@ -152,7 +152,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
 
     ties = ties.join(lows, "doc_id").join(lows.select(F.col("doc_id").alias("end"), F.col("minhashes").alias("end_minhashes")), "end")
     ties = ties.select("doc_id", "end", "minhashes", "end_minhashes").mapInArrow(agreeing, "doc_id bigint, end bigint")
-    return connected_components(ties, "doc_id", "end")
+    return connected_components(stored(ties, "near-ties"), "doc_id", "end")  # which reads them more than once
 
 
 def linked_sets(found: list[np.ndarray], percent: int) -> np.ndarray:
@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     texts = docs.select("doc_id", "text").where("text is not null").join(small(members), "doc_id")
     links = texts.groupBy("component", "one", "two").applyInArrow(compare, "doc_id bigint, root bigint")
-    components = stored(connected_components(links, "doc_id", "root"), "near-components")
+    components = stored(connected_components(stored(links, "near-links"), "doc_id", "root"), "near-components")
 
     several = same.where("copies > 1").select("same", "first_id")
     component = F.coalesce("component", "first_id", "doc_id")
