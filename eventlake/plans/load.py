@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.flatten import (
@@ -37,6 +37,7 @@ from eventlake.settings import TABLE_NAMES, Settings
 from eventlake.sinks.parquet import (
     append_partitioned,
     cluster_by_date,
+    finish_rewrite,
     overwrite_batch,
     read_partitioned,
 )
@@ -158,6 +159,7 @@ def write_lake(
 
         def run(job):
             rows, path, cap = job
+            finish_rewrite(rows.sparkSession, path)
             if batch_id is None:
                 append_partitioned(rows, path, max_records_per_file=cap)
             else:
@@ -200,6 +202,25 @@ def lake_counts(
     )
 
 
+def lake_files(spark: SparkSession, settings: Settings, root: str | None = None, *more: Column) -> DataFrame:
+    """Rows and data files per (topic, table_name, topic_date), as readers of the tables see them.
+
+    ``more`` are further aggregates, of the column ``file`` with each row's file.
+    """
+    scans = [
+        read_lake_table(spark, settings, topic, table, root).select(
+            F.lit(topic).alias("topic"), F.lit(table).alias("table_name"), "topic_date", F.input_file_name().alias("file")
+        )
+        for topic in dict.fromkeys(settings.topics)
+        for table in TABLE_NAMES
+    ]
+    return (
+        reduce(DataFrame.unionByName, scans)
+        .groupBy("topic", "table_name", "topic_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file").alias("files"), *more)
+    )
+
+
 def load_lake(
     records: DataFrame,
     settings: Settings,

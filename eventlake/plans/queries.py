@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 from eventlake import settings as settings_mod
 from eventlake.functions.times import event_date, normalize_time, topic_date
 from eventlake.functions.tokens import sha256_upper_token
@@ -25,6 +26,7 @@ from eventlake.operators.parse import event_types, keyed_records, payload_field
 from eventlake.operators.routing import SPECS, Routes, exclude_tagged, fanout, route_rows
 from eventlake.operators.tables import CLOSED, paths_schema, schema_of_paths
 from eventlake.operators.views import distinct_records
+from eventlake.plans import erasure, quarantine
 from eventlake.plans import load as lake
 from eventlake.session import new_work_dir
 from eventlake.settings import Settings, resolve_settings
@@ -421,21 +423,26 @@ def compact_write(spark: SparkSession, folder: str) -> DataFrame:
     records, settings, _ = _inputs(spark, folder)
     root = new_work_dir(spark, "lake-compact")
     lake.load_lake(records, settings, root)
-    scans = [
-        lake.read_lake_table(spark, settings, topic, table, root).select(
-            F.lit(topic).alias("topic"),
-            F.lit(table).alias("table_name"),
-            "topic_date",
-            F.input_file_name().alias("file"),
-        )
-        for topic in dict.fromkeys(settings.topics)
-        for table in settings_mod.TABLE_NAMES
-    ]
-    return (
-        reduce(DataFrame.unionByName, scans)
-        .groupBy("topic", "table_name", "topic_date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file").alias("files"))
-    )
+    return lake.lake_files(spark, settings, root)
+
+
+def card_erasure(spark: SparkSession, folder: str, card: str = ARCHIVE_SEARCH_TEXT) -> DataFrame:
+    """Load the lake with its quarantine, then erase a card holder's records; rows removed and left per table and date."""
+    records, settings, _ = _inputs(spark, folder)
+    root = new_work_dir(spark, "lake-erasure")
+    lake.load_lake(records, settings, root)
+    quarantine.write_quarantine(records, settings, root)
+    return erasure.erase_card(spark, settings, card, root)
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lake with its quarantine, then move records that corrections made routable to their tables."""
+    records, settings, _ = _inputs(spark, folder)
+    root = new_work_dir(spark, "lake-replay")
+    lake.load_lake(records, settings, root)
+    quarantine.write_quarantine(records, settings, root)
+    corrections = spark.read.parquet(table_path(folder, "payload_corrections"))
+    return quarantine.replay_quarantine(spark, settings, corrections, root)
 
 
 def partitioned_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,8 @@ A loader that appends a batch again after a failure leaves every row of it twice
 are equal in all columns are copies, and one of them stays. Rows that differ anywhere are all genuine,
 even with equal offsets, which repeat across partitions.
 
-Only dates that hold copies are rewritten. Their repaired rows are first written aside, and a note in
-the table's folder names that place until they have replaced the old ones. A repair that was
-interrupted leaves the note behind, and the next one starts by finishing it.
+Only dates that hold copies are rewritten, each as a whole, so a repair can be interrupted and
+repeated (see :func:`eventlake.sinks.parquet.replace_dates`).
 """
 
 from __future__ import annotations
@@ -17,12 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.plans.load import lake_counts, output_schema, read_lake_table
-from eventlake.session import new_work_dir, read_text_file, write_text_file
+from eventlake.plans.load import lake_counts, read_lake_table
+from eventlake.session import new_work_dir
 from eventlake.settings import TABLE_NAMES, Settings
-from eventlake.sinks.parquet import append_partitioned, cluster_by_date, read_partitioned
-
-_NOTE = "_rewrite"
+from eventlake.sinks.parquet import finish_rewrite, replace_dates
 
 
 def date_stats(spark: SparkSession, settings: Settings, root: str | None = None) -> DataFrame:
@@ -47,24 +44,6 @@ def date_stats(spark: SparkSession, settings: Settings, root: str | None = None)
     )
 
 
-def finish_rewrite(spark: SparkSession, path: str, table: str) -> None:
-    """Replace the dates that a table's note says are rewritten; without a note nothing happens."""
-    staged = read_text_file(spark, f"{path}/{_NOTE}")
-    if staged:
-        rows = cluster_by_date(read_partitioned(spark, staged, output_schema(table)), extra=())
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic_date").parquet(path)
-        write_text_file(spark, f"{path}/{_NOTE}", "")
-
-
-def rewrite_dates(spark: SparkSession, path: str, table: str, dates: list[str]) -> None:
-    """Keep one of each group of equal rows in the given dates of a table."""
-    staged = new_work_dir(spark, "repaired-dates")
-    rows = read_partitioned(spark, path, output_schema(table)).where(F.col("topic_date").isin(dates))
-    append_partitioned(rows.distinct(), staged)
-    write_text_file(spark, f"{path}/{_NOTE}", staged)
-    finish_rewrite(spark, path, table)
-
-
 def repair_lake(spark: SparkSession, settings: Settings, root: str | None = None) -> DataFrame:
     """Repair the five tables of every topic in place; rows per table and date before and after.
 
@@ -72,7 +51,7 @@ def repair_lake(spark: SparkSession, settings: Settings, root: str | None = None
     """
     tables = [(topic, table) for topic in dict.fromkeys(settings.topics) for table in TABLE_NAMES]
     for topic, table in tables:
-        finish_rewrite(spark, settings.table_path(topic, table, root), table)
+        finish_rewrite(spark, settings.table_path(topic, table, root))
     report = new_work_dir(spark, "repair-report")
     stats = date_stats(spark, settings, root)
     stats.write.parquet(report)
@@ -80,7 +59,8 @@ def repair_lake(spark: SparkSession, settings: Settings, root: str | None = None
     found = before.where("copies").groupBy("topic", "table_name").agg(F.collect_list("topic_date").alias("dates")).collect()
 
     def rewrite(row) -> None:
-        rewrite_dates(spark, settings.table_path(row["topic"], row["table_name"], root), row["table_name"], row["dates"])
+        rows = read_lake_table(spark, settings, row["topic"], row["table_name"], root).where(F.col("topic_date").isin(row["dates"]))
+        replace_dates(spark, settings.table_path(row["topic"], row["table_name"], root), rows.distinct(), dict.fromkeys(row["dates"], 1))
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(rewrite, found))

@@ -14,11 +14,14 @@ column and read with the declared schema, so ``topic_date`` stays text.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.session import path_exists
+from eventlake.session import hadoop_fs, new_work_dir, path_exists, read_text_file, write_text_file
 
 BATCH_COLUMN = "load_batch"
 
@@ -87,9 +90,80 @@ def overwrite_batch(
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table with its declared schema; an absent folder reads as no rows."""
-    names = [f.name for f in schema.fields]
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
-    df = spark.read.schema(with_batch).option("basePath", path).parquet(path)
-    return df.select(*names)
+    df = spark.read.schema(with_batch).option("basePath", path).parquet(path).select(*schema.names)
+    if note := _unfinished(spark, path):  # the new rows count from the moment the note is there
+        rewritten = spark.read.schema(schema).parquet(note["rows"])
+        df = df.where(~F.col("topic_date").isin(list(note["files"]))).unionByName(rewritten.select(*schema.names))
+    return df
+
+
+# ---------------------------------------------------------------------------
+# Replacing whole dates
+
+#: Names the new rows of dates that are being replaced, in a table's folder.
+_NOTE = "_rewrite"
+#: The batch folder of dates that were replaced in a table written batch by batch.
+REWRITTEN = "rewritten"
+
+
+def _note(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_text_file(spark, f"{path}/{_NOTE}") or "{}")
+
+
+def _unfinished(spark: SparkSession, path: str) -> dict | None:
+    note = _note(spark, path)
+    return note if "rows" in note else None
+
+
+def _by_batch(spark: SparkSession, path: str, date: str) -> bool:
+    """Whether a date's files lie in folders of batches."""
+    fs, folder = hadoop_fs(spark, f"{path}/topic_date={date}")
+    return fs.exists(folder) and any(str(found.getPath().getName()).startswith(f"{BATCH_COLUMN}=") for found in fs.listStatus(folder))
+
+
+def replace_dates(spark: SparkSession, path: str, rows: DataFrame, files: dict[str, int], change: str | None = None) -> None:
+    """Put ``rows`` in place of all rows of the given dates, each date in so many files.
+
+    The rows are first written aside. From when a note in the table's folder names that place, readers take
+    them from there, until the old files are replaced. So after a crash at any point they find
+    the old rows or the new ones, and the next write to the table finishes what was begun. No other
+    job may write to these dates meanwhile. A date may be left without rows. If the table's last change has
+    the name ``change``, nothing happens, so a job that was interrupted can do all its changes again.
+    """
+    finish_rewrite(spark, path)
+    if not files or (change and _note(spark, path).get("change") == change):
+        return
+    aside = new_work_dir(spark, "rewritten-dates")
+    count = F.lit(1)
+    for date, n in files.items():
+        count = F.when(F.col("topic_date") == date, n).otherwise(count) if n > 1 else count
+    part = F.pmod(F.xxhash64(*rows.columns), count)
+    rows.withColumn("_date_bucket", part).repartition("topic_date", "_date_bucket").drop("_date_bucket").write.partitionBy("topic_date").parquet(aside)
+    note = {"rows": aside, "files": files, "schema": rows.schema.jsonValue(), "by_batch": _by_batch(spark, path, next(iter(files))), "change": change}
+    write_text_file(spark, f"{path}/{_NOTE}", json.dumps(note))
+    finish_rewrite(spark, path)
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> None:
+    """Replace the files of all dates that a table's note names; without such a note nothing happens."""
+    note = _unfinished(spark, path)
+    if not note:
+        return
+    rows = spark.read.schema(T.StructType.fromJson(note["schema"])).parquet(note["rows"])
+
+    def replace(date: str) -> None:
+        of_date = rows.where(F.col("topic_date") == date).drop("topic_date")
+        n = note["files"][date]
+        of_date = of_date.repartition(n) if n > 1 else of_date.coalesce(1)
+        if note["by_batch"]:
+            writer = of_date.withColumn(BATCH_COLUMN, F.lit(REWRITTEN)).write.partitionBy(BATCH_COLUMN)
+        else:
+            writer = of_date.write
+        writer.mode("overwrite").parquet(f"{path}/topic_date={date}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(replace, note["files"]))
+    write_text_file(spark, f"{path}/{_NOTE}", json.dumps({"change": note["change"]}))

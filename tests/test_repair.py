@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows, rows_of_spark
 from eventlake.plans import load, repair
 from eventlake.settings import Settings
+from eventlake.sinks import parquet
 from records import SETTINGS_ROWS, records_df, settings_df
 
 
@@ -22,7 +23,7 @@ def test_repair_survives_a_crash_and_keeps_genuine_rows(spark, tmp_path):
     load.load_lake(records, settings, once)
     load.write_lake(load.parsed_records(records.union(records_df(spark, payloads[:2]))), settings, root)
 
-    with mock.patch.object(repair, "finish_rewrite", side_effect=[None] * 5 + [RuntimeError("crash")] * 5):
+    with mock.patch.object(parquet, "new_work_dir", side_effect=RuntimeError("crash")):
         with pytest.raises(RuntimeError):
             repair.repair_lake(spark, settings, root)
     assert load.read_lake_table(spark, settings, "t1", "closed", root).count() == 5  # nothing replaced so far
