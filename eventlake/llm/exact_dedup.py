@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.tables import small, stored, text_or_empty
 
-#: Distinct fingerprints that one merged filter should hold, which sets the number of filters.
-FILTER_SIZE = 2_000_000
+#: Distinct fingerprints that one quotient range should hold, which sets how many there are.
+RANGE_SIZE = 250_000
+#: Leading bits of a fingerprint that name its range at least.
+LEAST_QUOTIENT_BITS = 4
 
 
 class QuotientFilter:
@@ -45,24 +47,26 @@ class QuotientFilter:
 
 
 def repeated_fingerprints(prints: DataFrame, column: str, quotient_bits: int) -> DataFrame:
-    """The values of a bigint column that occur more than once, each once, as column ``fingerprint``."""
+    """The values of a bigint column that occur more than once, each once, as column ``fingerprint``.
+
+    ``quotient_bits`` is 1 or more. Each partition gives one filter, as a row for each of its quotient ranges.
+    """
     shift = np.uint64(64 - quotient_bits)
     mask = np.uint64((1 << (64 - quotient_bits)) - 1)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.sort(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
-            quotients = values >> shift if quotient_bits else np.zeros_like(values)
-            found, first = np.unique(quotients, return_index=True)
-            filters = [QuotientFilter.of(part & mask) for part in np.split(values, first[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(found.astype(np.int64)),
-                    pa.array([f.remainders.tobytes() for f in filters], pa.binary()),
-                    pa.array([f.counts.astype(np.int64).tobytes() for f in filters], pa.binary()),
-                ],
-                names=["quotient", "remainders", "counts"],
-            )
+        parts = [batch.column(0).to_numpy(zero_copy_only=False) for batch in batches]  # 8 bytes a document
+        values = np.sort(np.concatenate([np.zeros(0, np.int64), *parts]).view(np.uint64))
+        found, first = np.unique(values >> shift, return_index=True)
+        filters = [QuotientFilter.of(part & mask) for part in np.split(values, first[1:])] if len(found) else []
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(found.astype(np.int64)),
+                pa.array([f.remainders.tobytes() for f in filters], pa.binary()),
+                pa.array([f.counts.astype(np.int64).tobytes() for f in filters], pa.binary()),
+            ],
+            names=["quotient", "remainders", "counts"],
+        )
 
     def merge(key: tuple, group: pa.Table) -> pa.Table:
         merged = QuotientFilter.merge(
@@ -71,9 +75,7 @@ def repeated_fingerprints(prints: DataFrame, column: str, quotient_bits: int) ->
                 for r, c in zip(group.column("remainders").to_pylist(), group.column("counts").to_pylist(), strict=True)
             ]
         )
-        values = merged.repeated()
-        if quotient_bits:
-            values = values | (np.uint64(key[0].as_py()) << shift)
+        values = merged.repeated() | (np.uint64(key[0].as_py()) << shift)
         return pa.table({"fingerprint": pa.array(values.view(np.int64))})
 
     filters = prints.select(column).mapInArrow(build, "quotient bigint, remainders binary, counts binary")
@@ -91,7 +93,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     text = text_or_empty()
     fingerprint = F.shiftleft(F.xxhash64(text), 64 - fingerprint_bits) if fingerprint_bits < 64 else F.xxhash64(text)
     prints = stored(docs.select("doc_id", fingerprint.alias("fingerprint"), F.sha2(text, 256).alias("text_sha256")), "text-prints")
-    quotient_bits = max(0, (prints.count() // FILTER_SIZE).bit_length())
+    quotient_bits = max(LEAST_QUOTIENT_BITS, (prints.count() // RANGE_SIZE).bit_length())
     repeated = small(stored(repeated_fingerprints(prints, "fingerprint", quotient_bits), "repeated-prints"))
 
     # Byte verification: grouping by the text itself compares whole texts, and every task combines

@@ -119,7 +119,14 @@ def test_exact_duplicates(docs, empty, bits):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
-@pytest.mark.parametrize("quotient_bits", [0, 3])
+def test_filters_with_shared_and_distinct_remainders_merge():
+    one, other, empty = (exact_dedup.QuotientFilter.of(np.array(values, np.uint64)) for values in ([3, 3, 7], [1, 7, 9], []))
+    merged = exact_dedup.QuotientFilter.merge([one, other, empty])
+    assert (merged.remainders.tolist(), merged.counts.tolist()) == ([1, 3, 7, 9], [1, 2, 2, 1])
+    assert merged.repeated().tolist() == [3, 7]
+
+
+@pytest.mark.parametrize("quotient_bits", [1, 4, 9])
 def test_merged_filters_count_as_one(spark, quotient_bits):
     values = [v * 0x0123456789ABCDEF % 2**63 - 2**62 for v in [*range(300), *range(0, 300, 7), *range(0, 300, 21)]]
     prints = spark.createDataFrame([(v,) for v in values], "p bigint").repartition(5)
