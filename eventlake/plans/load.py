@@ -36,6 +36,7 @@ from eventlake.operators.tables import ARCHIVE_SCHEMA, ENVELOPE_COLUMNS, TableSp
 from eventlake.settings import TABLE_NAMES, Settings
 from eventlake.sinks.parquet import (
     append_partitioned,
+    balance_by_date,
     cluster_by_date,
     finish_rewrite,
     overwrite_batch,
@@ -153,8 +154,9 @@ def write_lake(
                 rows = (
                     archive_rows(of_topic) if table == "archive" else table_rows(of_topic, table)
                 ).drop("topic")
-                rows = cluster_by_date(rows, options.files_per_date, ("topic_offset",), ())
-                cap = options.default_row_cap if table == "default" else None
+                many = table == "default"  # the others have one file for each date
+                rows = balance_by_date(rows) if many else cluster_by_date(rows, options.files_per_date, ("topic_offset",), ())
+                cap = options.default_row_cap if many else None
                 jobs.append((rows, settings.table_path(topic, table, root), cap))
 
         def run(job):

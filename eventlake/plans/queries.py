@@ -30,7 +30,7 @@ from eventlake.plans import erasure, quarantine
 from eventlake.plans import load as lake
 from eventlake.session import new_work_dir
 from eventlake.settings import Settings, resolve_settings
-from eventlake.sinks.parquet import append_partitioned, read_partitioned
+from eventlake.sinks.parquet import append_partitioned, balance_by_date, read_partitioned
 from eventlake.sources.records import (
     RECORD_KEY,
     envelope,
@@ -139,7 +139,7 @@ def unroutable_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         for topic in present_topics(records, settings):
             path = f"{root}/{topic}/unroutable"
             append_partitioned(
-                rows.where(F.col("topic") == topic).drop("topic").repartition("topic_date"), path
+                balance_by_date(rows.where(F.col("topic") == topic).drop("topic")), path
             )
             parts.append(
                 read_partitioned(spark, path, T.DataType.fromDDL(schema)).select(
@@ -351,7 +351,7 @@ def masked_review_cases(spark: SparkSession, folder: str) -> DataFrame:
     records, settings, routes = _inputs(spark, folder)
     rows = reviews.masked_review_cases(records, routes)
     path = new_work_dir(spark, "masked-review-cases")
-    append_partitioned(rows.repartition("topic", "topic_date"), path)
+    append_partitioned(balance_by_date(rows), path)
     schema = rows.schema
     ordered = T.StructType([f for f in schema.fields if f.name != "topic_date"] + [schema["topic_date"]])
     back = read_partitioned(spark, path, ordered)
@@ -455,7 +455,7 @@ def partitioned_append(spark: SparkSession, folder: str) -> DataFrame:
     for topic in present_topics(records, settings):
         path = settings.table_path(topic, "closed", root)
         append_partitioned(
-            rows.where(F.col("topic") == topic).drop("topic").repartition("topic_date"), path
+            balance_by_date(rows.where(F.col("topic") == topic).drop("topic")), path
         )
         parts.append(
             read_partitioned(spark, path, CLOSED.output_schema()).select(
@@ -478,7 +478,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
     root = new_work_dir(spark, "archive")
     parts = []
-    clustered = rows.repartition("topic", "topic_date").persist(StorageLevel.MEMORY_AND_DISK)
+    clustered = balance_by_date(rows, "topic").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for topic in present_topics(records, settings):
             path = settings.table_path(topic, "archive", root)

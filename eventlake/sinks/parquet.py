@@ -52,6 +52,11 @@ def cluster_by_date(
     return out.repartition(*[F.col(c) for c in date_cluster_keys(files_per_date, extra)])
 
 
+def balance_by_date(df: DataFrame, *extra: str) -> DataFrame:
+    """Rows of a date together, but a large date spread over several tasks by its measured size."""
+    return df.hint("rebalance", *[F.col(name) for name in (*extra, "topic_date")])
+
+
 def append_partitioned(
     df: DataFrame,
     path: str,

@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
-from eventlake.operators.quality import _plainly_ok, classify_payload, payload_reasons, payload_validation
+from eventlake.operators.quality import _plainly_ok, amount_audit, classify_payload, payload_reasons, payload_validation
 from eventlake.plans import queries as q
-from records import records_df
+from eventlake.operators.routing import Routes
+from eventlake.settings import Settings
+from records import records_df, settings_df
 
 # Payloads made up for the test, one per validation outcome.
 VALIDATION = [
@@ -101,3 +104,17 @@ def test_outcome_model_beats_majority_on_held_out_cases(spark, data_dir):
     majority = max(positives, 1 - positives)
     assert all(0.0 <= r["risk_probability"] <= 1.0 for r in rows)
     assert accuracy >= majority - 0.02, (accuracy, majority)
+
+
+@pytest.mark.parametrize(
+    ("amount", "status"),
+    [
+        ("1e-20", "rounded"), ('"1e-20"', "rounded"), ("0.1234567800000000000001", "rounded"), ('"0.1234567800000000000001"', "rounded"),
+        ("12.345678901", "rounded"), ("0.12345678", "exact"), ("0.1234567800000", "exact"), ("10e-9", "exact"), ("15e-9", "rounded"),
+        ("1.5E2", "exact"), ("100", "exact"), ("0", "exact"), ("0.0e-30", "exact"), ("1e4", "out_of_range"), ('"x"', "not_numeric"), ("null", "absent"),
+    ],
+)  # made up for the test
+def test_amounts_by_their_decimal_places(spark, amount, status):
+    payload = f'{{"eventType":"ReviewCase","originatingEvent":{{"internalAmount":{{"value":{amount}}}}}}}'
+    rows = amount_audit(records_df(spark, [payload]), Routes.from_settings(Settings.from_frame(settings_df(spark)))).collect()
+    assert {r["amount_name"]: r["status"] for r in rows} == {"value": status, "base_value": "absent"}
