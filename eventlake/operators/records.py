@@ -63,7 +63,8 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
     )
     first = (
         base.groupBy("topic", "partition", "key", "digest")
-        .agg(F.min(F.struct("offset", "timestamp")).alias("first"))
+        .agg(F.min(F.struct("offset", "timestamp")).alias("first"), F.count(F.lit(1)).alias("records"))
+        .where("records > 1")  # most contents occur once and need no join
         .alias("f")
     )
     b = base.alias("b")
