@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.routing import Routes
 from eventlake.operators.views import case_rows, review_rows
-from eventlake.session import read_text_file, write_text_file
+from eventlake.sinks.state import LatestRows
 
 DIGITS = "^[0-9]+\\z"
 
@@ -196,14 +196,6 @@ def review_state_batch(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_review_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch's per-key state into the current state (latest wins, counts add)."""
-    merged = batch if state is None else state.unionByName(batch)
-    return merged.groupBy(*STATE_KEY).agg(
-        F.max("latest").alias("latest"), F.sum("reviews").alias("reviews")
-    )
-
-
 def review_state_view(state: DataFrame) -> DataFrame:
     return state.select(
         *STATE_KEY,
@@ -215,50 +207,9 @@ def review_state_view(state: DataFrame) -> DataFrame:
     )
 
 
-class ReviewStateTable:
-    """The review state kept as a versioned Parquet table, with a ledger of merged batches.
-
-    Each merge writes a new version folder (which also cuts the lineage) and records the
-    batch id; merging a batch id that is already in the ledger changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._version = 0
-        self._merged: set[str] = set()
-        ledger = read_text_file(spark, self._ledger)
-        if ledger:
-            version, _, ids = ledger.partition("|")
-            self._version = int(version)
-            self._merged = {i for i in ids.split(",") if i}
-
-    @property
-    def _ledger(self) -> str:
-        return f"{self.path}/_ledger"
-
-    def current(self) -> DataFrame | None:
-        if self._version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={self._version}")
-
-    def merge(self, batch_id: str, rows: DataFrame) -> None:
-        if batch_id in self._merged:
-            return
-        merged = merge_review_state(self.current(), review_state_batch(rows))
-        nxt = self._version + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        self._version = nxt
-        self._merged.add(batch_id)
-        # The ledger is written after the new version, so a crash in between only leaves
-        # a folder that the retried merge overwrites.
-        write_text_file(self.spark, self._ledger, f"{nxt}|{','.join(sorted(self._merged))}")
-
-    def view(self) -> DataFrame:
-        state = self.current()
-        if state is None:
-            raise ValueError("no batch merged yet")
-        return review_state_view(state)
+def review_state_table(spark: SparkSession, path: str, buckets: int = 64) -> LatestRows:
+    """The stored review state; ``buckets`` must stay the same for the life of the table."""
+    return LatestRows(spark, path, STATE_KEY, F.pmod(F.xxhash64(*STATE_KEY), F.lit(buckets)))
 
 
 def review_state_rows(records: DataFrame, routes: Routes) -> DataFrame:

@@ -20,13 +20,13 @@ from pyspark.sql import types as T
 from eventlake import settings as settings_mod
 from eventlake.functions.times import event_date, normalize_time, topic_date
 from eventlake.functions.tokens import sha256_upper_token
-from eventlake.operators import backlog, cards, offsets, quality, records as record_ops, reviews, sketches, windows
+from eventlake.operators import backlog, cards, offsets, quality, records as record_ops, reviews, risk, sketches, status_history, windows
 from eventlake.operators.flatten import Transforms, flatten
 from eventlake.operators.parse import event_types, keyed_records, payload_field
 from eventlake.operators.routing import SPECS, Routes, exclude_tagged, fanout, route_rows
 from eventlake.operators.tables import CLOSED, paths_schema, schema_of_paths
-from eventlake.operators.views import distinct_records
-from eventlake.plans import erasure, quarantine
+from eventlake.operators.views import distinct_records, review_rows
+from eventlake.plans import case_file, erasure, quarantine
 from eventlake.plans import load as lake
 from eventlake.session import new_work_dir
 from eventlake.settings import Settings, resolve_settings
@@ -39,6 +39,7 @@ from eventlake.sources.records import (
 )
 
 ARCHIVE_SEARCH_TEXT = "4929180000731162"
+INVESTIGATED_CARDS = ("4929180000731162", "5412770000093358", "4556010000284417")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -321,6 +322,27 @@ def rule_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.rule_effectiveness(history, Routes.from_settings(load_settings(spark, folder)))
 
 
+def _with_history(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        history = read_records(spark, table_path(folder, "case_history"))
+        return fn(history, Routes.from_settings(load_settings(spark, folder)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+score_cutoffs = _with_history(risk.score_cutoffs)
+card_compromise_points = _with_history(risk.card_compromise_points)
+
+
+def case_risk_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows for risk models from past and recent review cases, without looking ahead."""
+    records, _, routes = _inputs(spark, folder)
+    history = read_records(spark, table_path(folder, "case_history"))
+    return risk.case_risk_features(records.unionByName(history), routes)
+
+
 def review_status_model(spark: SparkSession, folder: str) -> DataFrame:
     from eventlake.operators import model
 
@@ -338,10 +360,23 @@ def review_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     records, settings, routes = _inputs(spark, folder)
     rows = reviews.review_state_rows(records, routes)
     try:
-        state = reviews.ReviewStateTable(spark, new_work_dir(spark, "review-state"))
+        state = reviews.review_state_table(spark, new_work_dir(spark, "review-state"))
+        for topic in present_topics(records, settings):
+            state.merge(topic, reviews.review_state_batch(rows.where(F.col("topic") == topic)))
+        return reviews.review_state_view(state.rows())
+    finally:
+        rows.unpersist()
+
+
+def card_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's review statuses as periods, merged topic feed by topic feed into a stored table."""
+    records, settings, routes = _inputs(spark, folder)
+    rows = review_rows(records, routes, ["entity_id_sha", "review_status"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = status_history.status_table(spark, new_work_dir(spark, "status-history"))
         for topic in present_topics(records, settings):
-            state.merge(topic, rows.where(F.col("topic") == topic))
-        return state.view()
+            table.merge(topic, status_history.status_batch(rows.where(F.col("topic") == topic)))
+        return status_history.status_periods(table.rows())
     finally:
         rows.unpersist()
 
@@ -435,6 +470,14 @@ def card_erasure(spark: SparkSession, folder: str, card: str = ARCHIVE_SEARCH_TE
     return erasure.erase_card(spark, settings, card, root)
 
 
+def card_case_file(spark: SparkSession, folder: str, cards: tuple[str, ...] = INVESTIGATED_CARDS) -> DataFrame:
+    """Load the lake, then open the file of the cards under investigation."""
+    records, settings, _ = _inputs(spark, folder)
+    root = new_work_dir(spark, "lake-case-file")
+    lake.load_lake(records, settings, root)
+    return case_file.card_case_file(spark, settings, list(cards), root)
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lake with its quarantine, then move records that corrections made routable to their tables."""
     records, settings, _ = _inputs(spark, folder)

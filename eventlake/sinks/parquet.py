@@ -25,6 +25,15 @@ from eventlake.session import hadoop_fs, new_work_dir, path_exists, read_text_fi
 
 BATCH_COLUMN = "load_batch"
 
+#: Columns that readers look single values up by. Their Bloom filters, as small as the distinct values allow,
+#: let a reader skip row groups; where all values fit a dictionary, Parquet uses that instead.
+LOOKUP_COLUMNS = ("tid_id_sha", "entity_id_sha")
+
+
+def _lookup_options(df: DataFrame) -> dict[str, str]:
+    found = {f"parquet.bloom.filter.enabled#{name}": "true" for name in LOOKUP_COLUMNS if name in df.columns}
+    return found | {"parquet.bloom.filter.adaptive.enabled": "true"} if found else {}
+
 
 def date_salt(files_per_date: int, *key: str) -> Column:
     """Deterministic bucket of a record within its date; copies of a record share it."""
@@ -64,7 +73,7 @@ def append_partitioned(
     mode: str = "append",
 ) -> None:
     """Write ``df`` (which holds ``topic_date``) to ``path`` partitioned by date."""
-    writer = df.drop("_date_bucket").write.mode(mode).partitionBy("topic_date")
+    writer = df.drop("_date_bucket").write.mode(mode).options(**_lookup_options(df)).partitionBy("topic_date")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
@@ -86,6 +95,7 @@ def overwrite_batch(
         .withColumn(BATCH_COLUMN, F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**_lookup_options(df))
         .partitionBy("topic_date", BATCH_COLUMN)
     )
     if max_records_per_file:
@@ -167,7 +177,7 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
             writer = of_date.withColumn(BATCH_COLUMN, F.lit(REWRITTEN)).write.partitionBy(BATCH_COLUMN)
         else:
             writer = of_date.write
-        writer.mode("overwrite").parquet(f"{path}/topic_date={date}")
+        writer.mode("overwrite").options(**_lookup_options(of_date)).parquet(f"{path}/topic_date={date}")
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(replace, note["files"]))

@@ -792,3 +792,103 @@ def rule_effectiveness(records):
         only = sum(risk and names == {rule} for risk, names in decided)
         out.append((rule, len(risks), sum(risks), precision, precision / share if share else None, only))
     return out
+
+
+def _cases(records):
+    """Review cases as (record, payload, card token, risky or not or undecided)."""
+    for r, obj, et, routes in parsed(records):
+        if "review_cases" in routes:
+            status = (leaf(obj, "reviewStatus") or "").strip().lower()
+            yield r, obj, token(leaf(obj, "entity", "id")), {"risk": True, "no-risk": False}.get(status)
+
+
+def case_risk_features(records):
+    cases = [
+        (r, card, leaf(obj, "originatingEvent", "merchant", "merchantId"), leaf(obj, "entity", "tenant"), risky)
+        for r, obj, card, risky in _cases(records)
+    ]
+    by = [defaultdict(list) for _ in range(3)]
+    for r, *values, risky in cases:
+        for found, value in zip(by, values):
+            found[value].append((r["timestamp"], risky))
+    out = []
+    for r, *values, risky in cases:
+        t = r["timestamp"]
+        cards, merchants, tenants = (
+            [] if value is None else [(t - at, outcome) for at, outcome in found[value] if at < t] for found, value in zip(by, values)
+        )
+        row = [r["topic"], r["partition"], r["offset"], risky, len(cards), sum(age <= dt.timedelta(days=1) for age, _ in cards)]
+        for earlier in (merchants, tenants):
+            row += [sum(outcome is not None for _, outcome in earlier), sum(outcome is True for _, outcome in earlier)]
+        out.append(tuple(row))
+    return out
+
+
+def score_cutoffs(records):
+    found = defaultdict(list)
+    for _, obj, _, risky in _cases(records):
+        if risky is None:
+            continue
+        models = obj.get("modelOutputs")
+        members = {f"modelOutputs.{name}": value for name, value in models.items()} if isinstance(models, dict) else {}
+        for name, value in {"score": obj.get("score"), **members}.items():
+            if isinstance(value, str) and re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", value):
+                value = decimal.Decimal(value)
+            if isinstance(value, decimal.Decimal):
+                found[name].append((float(value), risky))
+    out = []
+    for name, cases in found.items():
+        risks = sum(risky for _, risky in cases)
+        for cutoff in {value for value, _ in cases}:
+            raised = [risky for value, risky in cases if value >= cutoff]
+            out.append((name, cutoff, len(raised), sum(raised), sum(raised) / len(raised), sum(raised) / risks if risks else None))
+    return out
+
+
+def card_compromise_points(records):
+    cases = [(r["timestamp"], card, leaf(obj, "originatingEvent", "merchant", "merchantId"), risky) for r, obj, card, risky in _cases(records)]
+    turned, visits = {}, {}
+    for at, card, _, risky in cases:
+        if card is not None and risky:
+            turned[card] = min(at, turned.get(card, at))
+    for at, card, merchant, _ in cases:
+        if card is not None and merchant is not None and (card not in turned or at < turned[card]):
+            visits[merchant, card] = max(at, visits.get((merchant, card), at))
+    per = defaultdict(list)
+    for (merchant, card), at in visits.items():
+        per[merchant].append(card in turned and turned[card] - at <= dt.timedelta(days=30))
+    overall = sum(map(sum, per.values())) / len(visits) if visits else 0
+    return [(m, len(f), sum(f), sum(f) / len(f), sum(f) / len(f) / overall if overall else None) for m, f in per.items()]
+
+
+def card_status_history(records):
+    by_card = defaultdict(list)
+    for r, obj, et, routes in parsed(records):
+        card = token(leaf(obj, "entity", "id"))
+        if "review" in routes and card is not None:
+            status = (leaf(obj, "reviewStatus") or "").strip().lower() or "unknown"
+            by_card[card].append((r["timestamp"], r["topic"], r["partition"], r["offset"], status))
+    out = []
+    for card, rows in by_card.items():
+        last = {row[0]: row[-1] for row in sorted(rows)}
+        starts = []
+        for at, status in last.items():
+            if not starts or starts[-1][1] != status:
+                starts.append((at, status))
+        for (at, status), (end, _) in zip(starts, [*starts[1:], (None, None)]):
+            out.append((card, status, at, end, sum(at <= row[0] and (end is None or row[0] < end) for row in rows)))
+    return out
+
+
+def card_case_file(records, topics, cards):
+    asked = defaultdict(set)
+    for card in cards:
+        asked[token(card)].add(card)
+    out = []
+    for r, obj, et, routes in parsed(records):
+        for table, path in (("closed", "tid"), ("review", "entity"), ("review_cases", "entity")):
+            if r["topic"] in topics and table in routes:
+                review = (None, None) if table == "closed" else (leaf(obj, "reviewStatus"), leaf(obj, "user"))
+                row = (r["topic"], table, et, *review, norm_time(leaf(obj, "timestamp")), str(r["offset"]), fmt_ms(r["ms"]), record_date(r))
+                out += [(card, *row) for card in asked.get(token(leaf(obj, path, "id")), ())]
+    return out

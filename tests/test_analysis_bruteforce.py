@@ -47,11 +47,18 @@ def test_job_matches_model(spark, folder, records, name):
     assert_same_rows(actual, expected, name)
 
 
-def test_rule_effectiveness_matches_model(spark, folder):
-    actual = rows_of_spark(q.rule_effectiveness(spark, folder))
-    expected = [tuple(_norm(v) for v in row) for row in brute.rule_effectiveness(brute.load_records(folder, "case_history"))]
+@pytest.mark.parametrize("name", ["rule_effectiveness", "score_cutoffs", "card_compromise_points"])
+def test_history_job_matches_model(spark, folder, name):
+    actual = rows_of_spark(getattr(q, name)(spark, folder))
+    expected = [tuple(_norm(v) for v in row) for row in getattr(brute, name)(brute.load_records(folder, "case_history"))]
     assert actual
-    assert_same_rows(actual, expected, "rule_effectiveness")
+    assert_same_rows(actual, expected, name)
+
+
+def test_risk_features_match_model(spark, folder, records):
+    actual = rows_of_spark(q.case_risk_features(spark, folder))
+    expected = brute.case_risk_features(records + brute.load_records(folder, "case_history"))
+    assert_same_rows(actual, [tuple(_norm(v) for v in row) for row in expected], "case_risk_features")
 
 
 MORE = [
@@ -62,6 +69,7 @@ MORE = [
     "schema_drift_keys",
     "route_preview",
     "review_state_upsert",
+    "card_status_history",
     "unroutable_quarantine",
 ]
 
