@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.routing import Routes
 from eventlake.operators.views import case_rows, review_rows
-from eventlake.sinks.state import LatestRows
+from eventlake.sinks.state import KeyedState
 
 DIGITS = "^[0-9]+\\z"
 
@@ -207,9 +207,9 @@ def review_state_view(state: DataFrame) -> DataFrame:
     )
 
 
-def review_state_table(spark: SparkSession, path: str, buckets: int = 64) -> LatestRows:
+def review_state_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedState:
     """The stored review state; ``buckets`` must stay the same for the life of the table."""
-    return LatestRows(spark, path, STATE_KEY, F.pmod(F.xxhash64(*STATE_KEY), F.lit(buckets)))
+    return KeyedState(spark, path, STATE_KEY, F.pmod(F.xxhash64(*STATE_KEY), F.lit(buckets)), latest=F.max, reviews=F.sum)
 
 
 def review_state_rows(records: DataFrame, routes: Routes) -> DataFrame:

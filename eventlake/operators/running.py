@@ -13,6 +13,11 @@ def hour_of(micros: Column) -> Column:
     return F.floor(micros / F.lit(HOUR_MICROS)).cast("bigint")
 
 
+def day_number(time: str) -> Column:
+    """The UTC day of a timestamp, as a number."""
+    return F.floor(F.unix_seconds(time) / F.lit(86_400))
+
+
 def over_earlier(rows: DataFrame, keys: list[str], part: str, order: str, sums: dict[str, str] | None = None, latest: dict[str, str] | None = None) -> DataFrame:
     """Adds sums and latest values over the rows of the same key whose ``order`` is smaller.
 

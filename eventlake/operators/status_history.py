@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.reviews import normalized_status
-from eventlake.operators.running import hour_of, over_earlier
-from eventlake.sinks.state import LatestRows
+from eventlake.operators.running import day_number, hour_of, over_earlier
+from eventlake.sinks.state import KeyedState
 
 
-def status_table(spark: SparkSession, path: str) -> LatestRows:
+def status_table(spark: SparkSession, path: str) -> KeyedState:
     """The stored statuses, by day: a batch of new records rewrites few days, whatever cards it names."""
-    return LatestRows(spark, path, ("card_token", "valid_from"), F.floor(F.unix_micros("valid_from") / F.lit(86_400_000_000)))
+    return KeyedState(spark, path, ("card_token", "valid_from"), day_number("valid_from"), latest=F.max, reviews=F.sum)
 
 
 def status_batch(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Tables that keep one row per key and take in new rows batch by batch.
 
 A table lies in buckets of its keys. Merging a batch reads and rewrites only the buckets that hold keys
-of the batch; the files of all others stay. A small ledger names each bucket's present folder and the
-batches merged so far. It is replaced last and in one step, so after a crash readers find the old state, and the
-merge can be repeated. Folders that the ledger no longer names are left for readers that still use them.
+of the batch; the files of all others stay. Each bucket has two folders that take turns, so its old rows stay until the
+merge after the next one. A small ledger names the turn that counts and the batches merged so far. It is replaced last and in one
+step: after a crash readers find the old state, and the merge can be repeated. Only one job may merge at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +18,18 @@ from pyspark.sql import types as T
 from eventlake.session import read_text_file, write_text_file
 
 
-class LatestRows:
-    """Per key the latest of all rows merged so far, and how many there were.
+class KeyedState:
+    """Aggregates per key over all batches merged so far.
 
-    Batches have the columns of ``key``, ``latest`` (a struct whose first fields tell which row is later) and
-    ``reviews`` (a count). ``bucket`` derives a row's bucket from its key: a number, or a text that can name a folder.
+    ``bucket`` derives a row's bucket from its key: a whole number or a plain text. ``aggregates`` gives for each
+    further column the function that combines its values, such as ``F.sum`` for counts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...], bucket: Column):
-        self.spark, self.path, self.key, self.bucket = spark, path.rstrip("/"), key, bucket
+    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...], bucket: Column, **aggregates: Callable[[str], Column]):
+        self.spark, self.path, self.key, self.bucket, self.aggregates = spark, path.rstrip("/"), key, bucket, aggregates
         found = json.loads(read_text_file(spark, self._ledger) or "{}")
-        self._folders: dict[str, str] = found.get("folders", {})
-        self._merged: list[str] = found.get("merged", [])
+        self._turns: dict[str, int] = found.get("turns", {})
+        self._merged: dict[str, int] = found.get("merged", {})
         self._schema = T.StructType.fromJson(found["schema"]) if "schema" in found else None
 
     @property
@@ -37,34 +37,37 @@ class LatestRows:
         return f"{self.path}/_ledger"
 
     def _read(self, buckets) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*[f"{self.path}/{self._folders[b]}/bucket={b}" for b in buckets])
+        return self.spark.read.schema(self._schema).parquet(*[f"{self.path}/bucket={b}/turn={self._turns[b]}" for b in buckets])
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(F.max("latest").alias("latest"), F.sum("reviews").alias("reviews"))
+        return rows.groupBy(*self.key).agg(*[combine(name).alias(name) for name, combine in self.aggregates.items()])
 
-    def merge(self, batch_id: str, batch: DataFrame) -> None:
-        """Take in a batch; one that was merged before changes nothing."""
-        if batch_id in self._merged:
+    def merge(self, source: str, batch: DataFrame, number: int = 0) -> None:
+        """Take in a batch with the columns of the table; one that was merged before changes nothing.
+
+        Batches of one source come in the order of their numbers, so only the last number is kept.
+        """
+        if number <= self._merged.get(source, -1):
             return
         rows = self._combine(batch).persist()
         try:
             touched = [str(row["bucket"]) for row in rows.select(self.bucket.alias("bucket")).distinct().collect()]
-            stored = [b for b in touched if b in self._folders]
+            stored = [b for b in touched if b in self._turns]
             state = self._combine(rows.unionByName(self._read(stored))) if stored else rows
-            folder = f"merge-{uuid.uuid4().hex[:12]}"
+            turns = {b: 1 - self._turns.get(b, 1) for b in touched}
             if touched:
-                by_bucket = state.withColumn("bucket", self.bucket).hint("rebalance", F.col("bucket"))
-                by_bucket.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+                turn = F.col("bucket").cast("string").isin([b for b in touched if turns[b]]).cast("int")
+                placed = state.withColumn("bucket", self.bucket).withColumn("turn", turn).hint("rebalance", F.col("bucket"))
+                writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy("bucket", "turn").parquet(self.path)
         finally:
             rows.unpersist()
-        folders = self._folders | dict.fromkeys(touched, folder)
-        merged = [*self._merged, batch_id]
-        ledger = {"folders": folders, "merged": merged, "schema": rows.schema.jsonValue()}
-        write_text_file(self.spark, self._ledger, json.dumps(ledger))
-        self._folders, self._merged, self._schema = folders, merged, rows.schema
+        turns, merged = self._turns | turns, self._merged | {source: number}
+        write_text_file(self.spark, self._ledger, json.dumps({"turns": turns, "merged": merged, "schema": rows.schema.jsonValue()}))
+        self._turns, self._merged, self._schema = turns, merged, rows.schema
 
-    def rows(self) -> DataFrame:
-        """The state: the key's columns, ``latest`` and ``reviews``."""
-        if self._schema is None:
-            raise ValueError("no batch merged yet")
-        return self._read(self._folders) if self._folders else self.spark.createDataFrame([], self._schema)
+    def rows(self, schema: str | None = None) -> DataFrame:
+        """All keys with their aggregates; before the first batch no rows, of the given schema."""
+        if self._turns:
+            return self._read(self._turns)
+        return self.spark.createDataFrame([], schema or self._schema)

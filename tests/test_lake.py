@@ -18,7 +18,8 @@ from eventlake.plans import queries as q
 from eventlake.settings import Settings
 from eventlake.sources.records import read_record_stream
 from eventlake.streaming import jobs as s
-from eventlake.streaming.lake import read_partials, run_until_done, start_lake_stream, start_partial_aggregate_stream
+from eventlake.sinks.state import KeyedState
+from eventlake.streaming.lake import run_until_done, start_count_stream, start_lake_stream
 from records import records_df, settings_df
 
 
@@ -150,19 +151,22 @@ def test_crash_between_writes_then_restart(spark, tmp_path, monkeypatch):
 def test_copies_in_later_runs_add_nothing(spark, tmp_path):
     settings = Settings.from_frame(settings_df(spark))
     records = records_df(spark, PAYLOADS, topic="t1")
-    inbox, root, partials = (str(tmp_path / name) for name in ("inbox", "lake", "partials"))
+    inbox, root, counts = (str(tmp_path / name) for name in ("inbox", "lake", "counts"))
+
+    def state(session):
+        return KeyedState(session, counts, ("topic",), F.lit(0), records=F.sum)
+
     for _ in range(3):  # every run delivers all records again
         records.write.mode("append").parquet(inbox)
         stream = read_record_stream(spark, inbox)
         run_until_done(start_lake_stream(spark, stream, settings, root, str(tmp_path / "ckpt"), available_now=True))
-        run_until_done(start_partial_aggregate_stream(
+        run_until_done(start_count_stream(
             spark, stream, lambda batch: batch.groupBy("topic").agg(F.count(F.lit(1)).alias("records")),
-            partials, str(tmp_path / "partials-ckpt"), available_now=True,
+            state, str(tmp_path / "counts-ckpt"), available_now=True,
         ))
     expected = rows_of_spark(expected_counts(records, settings).select("topic", "table_name", "topic_date", "rows"))
     assert_same_rows(rows_of_spark(lake.lake_counts(spark, settings, root)), expected, "redelivery")
-    counts = read_partials(spark, partials, "topic string, records bigint")
-    assert [tuple(r) for r in counts.collect()] == [("t1", len(PAYLOADS))]
+    assert [tuple(r) for r in state(spark).rows().collect()] == [("t1", len(PAYLOADS))]
 
 
 def test_written_columns_equal_flattened_ones(spark, sf001, tmp_path):

@@ -17,6 +17,7 @@ from eventlake.plans import queries as q
 from eventlake.plans.case_file import holds_any
 from eventlake.sinks import state as state_tables
 from eventlake.sinks.parquet import append_partitioned
+from eventlake.sinks.state import KeyedState
 
 DAY = "2025-03-{:02d} 10:{:02d}:00"
 
@@ -125,3 +126,13 @@ def test_case_file_matches_model(spark, data_dir, name):
     expected = brute.card_case_file(records, topics, cards)
     assert expected
     assert_same_rows(rows_of_spark(q.card_case_file(spark, folder, cards)), [tuple(_norm(v) for v in row) for row in expected])
+
+
+def test_many_numbered_batches_leave_few_files(spark, tmp_path):
+    counts = KeyedState(spark, str(tmp_path), ("name",), F.lit(0), n=F.sum)
+    for number in range(12):
+        batch = spark.createDataFrame([("a", 1), ("b", number)], "name string, n bigint")
+        counts.merge("stream", batch, number)
+        counts.merge("stream", batch, number)  # as after a crash between the merge and the stream's own progress
+    assert_same_rows(rows_of_spark(counts.rows()), [("a", 12), ("b", 66)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
