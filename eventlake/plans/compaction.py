@@ -26,7 +26,7 @@ ROWS_PER_FILE = 1_000_000
 def compact_lake(spark: SparkSession, settings: Settings, root: str | None, checkpoint: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge the files of all tables that the stream with this checkpoint writes; rows and files per table and date.
 
-    A date gets one file for every ``rows_per_file`` rows. Dates that an interrupted batch has reached are left as they are
+    No file holds more than ``rows_per_file`` rows, and a date has at most twice as many files as that needs. Dates that an interrupted batch has reached are left as they are
     until the stream has finished it. Running it again changes nothing.
     """
     for topic in dict.fromkeys(settings.topics):
@@ -44,7 +44,7 @@ def compact_lake(spark: SparkSession, settings: Settings, root: str | None, chec
 
     def merge(row) -> None:
         rows = read_lake_table(spark, settings, row["topic"], row["table_name"], root).where(F.col("topic_date").isin(list(row["files"])))
-        replace_dates(spark, settings.table_path(row["topic"], row["table_name"], root), rows, row["files"])
+        replace_dates(spark, settings.table_path(row["topic"], row["table_name"], root), rows, row["files"], rows_per_file=rows_per_file)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(merge, dates.collect()))

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.operators.copies import without_copies
 from eventlake.plans.load import lake_counts, read_lake_table
 from eventlake.session import new_work_dir
 from eventlake.settings import TABLE_NAMES, Settings
@@ -60,7 +61,7 @@ def repair_lake(spark: SparkSession, settings: Settings, root: str | None = None
 
     def rewrite(row) -> None:
         rows = read_lake_table(spark, settings, row["topic"], row["table_name"], root).where(F.col("topic_date").isin(row["dates"]))
-        replace_dates(spark, settings.table_path(row["topic"], row["table_name"], root), rows.distinct(), dict.fromkeys(row["dates"], 1))
+        replace_dates(spark, settings.table_path(row["topic"], row["table_name"], root), without_copies(rows, rows.columns), dict.fromkeys(row["dates"], 1))
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(rewrite, found))
