@@ -128,3 +128,24 @@ def test_delivered_ranges_stay_few(spark, tmp_path):
             delivered.add(fresh, n)
         seen |= set(offsets)
     assert len(list((tmp_path / "delivered_ranges").rglob("*.parquet"))) <= 4
+
+
+def test_new_records_stay_where_they_are_read(spark, tmp_path):
+    """However many ranges are stored, only records delivered before are moved to compare them."""
+    delivered = DeliveredRecords(spark, str(tmp_path))
+
+    def batch(first, last):
+        columns = [F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("made-up payload").alias("value")]
+        return spark.range(first, last, numPartitions=4).select(*columns, F.lit("2025-03-01").alias("topic_date"))
+
+    def places(records):
+        return {row["offset"]: row["place"] for row in records.select("offset", F.spark_partition_id().alias("place")).collect()}
+
+    delivered.add(batch(0, 100), 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with ranges too many to send to every task
+    try:
+        given = batch(90, 190)
+        assert places(delivered.without(given, 1)) == {offset: place for offset, place in places(given).items() if offset >= 100}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
