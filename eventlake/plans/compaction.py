@@ -21,6 +21,8 @@ from eventlake.streaming.delivered import DeliveredRecords, batch_key, stream_id
 
 #: Rows in a file at most.
 ROWS_PER_FILE = 1_000_000
+#: Rows that a task reads at least. Each task writes a file for every date that it finds, so many tasks would only make as many small files again.
+_ROWS_PER_TASK = 100_000
 
 
 def compact_lake(spark: SparkSession, settings: Settings, root: str | None, checkpoint: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -40,10 +42,13 @@ def compact_lake(spark: SparkSession, settings: Settings, root: str | None, chec
     finished = DeliveredRecords(spark, checkpoint).last_finished()
     crowded = F.col("files") > F.when(F.col("wanted") == 1, 1).otherwise(2 * F.col("wanted"))
     dates = before.where(crowded & (F.coalesce("batch", F.lit(-1)) <= finished))
-    dates = dates.groupBy("topic", "table_name").agg(F.map_from_entries(F.collect_list(F.struct("topic_date", "wanted"))).alias("files"))
+    dates = dates.groupBy("topic", "table_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("topic_date", "wanted"))).alias("files"), F.sum("rows").alias("rows")
+    )
 
     def merge(row) -> None:
         rows = read_lake_table(spark, settings, row["topic"], row["table_name"], root).where(F.col("topic_date").isin(list(row["files"])))
+        rows = rows.coalesce(row["rows"] // _ROWS_PER_TASK + 1)
         replace_dates(spark, settings.table_path(row["topic"], row["table_name"], root), rows, row["files"], rows_per_file=rows_per_file)
 
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -9,6 +9,7 @@ from compare import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 from records import records_df, settings_df
 
+from eventlake.plans import compaction
 from eventlake.plans import load as lake
 from eventlake.plans.compaction import compact_lake
 from eventlake.settings import TABLE_NAMES, Settings
@@ -73,6 +74,17 @@ def test_compaction_keeps_rows_and_the_stream_goes_on(spark, tmp_path, stream):
     _assert_equal(_tables(spark, settings, root), _tables(spark, settings, str(tmp_path / "loaded")), "continued")
 
 
+def test_small_files_are_not_merged_into_as_many(spark, monkeypatch, stream):
+    """Each task writes a file for every date, so few rows are read by one task, however many files hold them."""
+    settings, root, checkpoint, deliver = stream
+    for n in range(3):
+        deliver(records_df(spark, PAYLOADS[:4], topic="t1", start_offset=10 * n), n)
+    tasks = []
+    monkeypatch.setattr(compaction, "replace_dates", lambda spark, path, rows, files, **_: tasks.append(rows.rdd.getNumPartitions()))
+    compact_lake(spark, settings, root, checkpoint)
+    assert set(tasks) == {1}
+
+
 def test_interrupted_batch_is_left_alone(spark, stream):
     settings, root, checkpoint, deliver = stream
     for n in range(2):
